@@ -83,3 +83,185 @@ WHERE Number_of_Male_Deaths IS NOT NULL AND Number_of_Female_Deaths IS NOT NULL
   AND Real_Households_Disposable_Income IS NOT NULL AND Affordability_of_Tobacco_Index IS NOT NULL
   AND Household_Expenditure_on_Tobacco IS NOT NULL AND Household_Expenditure_Total IS NOT NULL"""
 )
+
+_PANEL_NUMERIC = [
+    "Year",
+    "Number_of_Male_Deaths",
+    "Number_of_Female_Deaths",
+    "Total_Number_of_Deaths",
+    "Tobacco_Price_Index",
+    "Retail_Prices_Index",
+    "Tobacco_Price_Index_Relative_to_Retail_Price_Index",
+    "Real_Households_Disposable_Income",
+    "Affordability_of_Tobacco_Index",
+    "Household_Expenditure_on_Tobacco",
+    "Household_Expenditure_Total",
+]
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in ["Area_Code", *_PANEL_NUMERIC])
+
+
+def _corr_sql(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN regr_sxx({a}, {b}) * regr_syy({a}, {b}) > 0 "
+        f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END"
+    )
+
+
+LOAD_STAGE_COUNTS_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + f"""
+SELECT 'raw_records' AS stage, count(*) AS rows FROM death_records
+UNION ALL SELECT 'distinct_records', count(DISTINCT record_id) FROM death_records
+UNION ALL SELECT 'current_records', count(*) FROM current_records
+UNION ALL SELECT 'panel_years', count(*) FROM current_records WHERE year BETWEEN 2004 AND 2014
+UNION ALL SELECT 'panel_measure', count(*) FROM measure
+UNION ALL SELECT 'male', count(*) FROM measure WHERE sex = 'Male'
+UNION ALL SELECT 'female', count(*) FROM measure WHERE sex = 'Female'
+UNION ALL SELECT 'raw_readings', count(*) FROM indicator_readings
+UNION ALL SELECT 'current_readings', count(*) FROM current_readings
+UNION ALL SELECT 'panel', count(*) FROM panel
+UNION ALL SELECT 'panel_complete', count(*) FROM panel WHERE {_COMPLETE}"""
+)
+
+PANEL_COVERAGE_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + f"""
+SELECT a.area_code, a.region_code,
+  CAST(greatest(2014 - greatest(a.first_year, 2004) + 1, 0) AS INTEGER) AS expected_years,
+  CAST(count(p.Area_Code) AS INTEGER) AS panel_years,
+  CAST(count(CASE WHEN {_COMPLETE.replace('Area_Code IS', 'p.Area_Code IS')} THEN 1 END) AS INTEGER) AS complete_years,
+  CASE WHEN greatest(2014 - greatest(a.first_year, 2004) + 1, 0) > 0
+    THEN count(p.Area_Code)::DOUBLE / greatest(2014 - greatest(a.first_year, 2004) + 1, 0)::DOUBLE END AS coverage
+FROM areas a LEFT JOIN panel p ON p.Area_Code = a.area_code
+GROUP BY a.area_code, a.region_code, a.first_year"""
+)
+
+AFFORDABILITY_BAND_DEATHS_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT CAST(floor(Affordability_of_Tobacco_Index / 10) * 10 AS INTEGER) AS band,
+  count(*) AS rows,
+  avg(Total_Number_of_Deaths) AS mean_deaths,
+  avg(CASE WHEN Number_of_Male_Deaths IS NOT NULL AND Number_of_Female_Deaths IS NOT NULL
+           AND Total_Number_of_Deaths > 0
+      THEN Number_of_Male_Deaths::DOUBLE / Total_Number_of_Deaths::DOUBLE END) AS mean_male_share
+FROM panel GROUP BY 1"""
+)
+
+DEATHS_PER_100K_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT p.Area_Code, p.Year, p.Total_Number_of_Deaths, a.population,
+  CASE WHEN a.population <> 0
+    THEN p.Total_Number_of_Deaths::DOUBLE * 100000.0::DOUBLE / a.population::DOUBLE END AS rate
+FROM panel p JOIN areas a ON p.Area_Code = a.area_code"""
+)
+
+DEATHS_RANK_WITHIN_REGION_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT a.region_code, p.Year, p.Area_Code, p.Total_Number_of_Deaths,
+  CASE WHEN p.Total_Number_of_Deaths IS NOT NULL THEN CAST(rank() OVER (
+    PARTITION BY a.region_code, p.Year ORDER BY p.Total_Number_of_Deaths DESC NULLS LAST) AS INTEGER) END AS rank,
+  count(*) OVER (PARTITION BY a.region_code, p.Year) AS areas_in_group
+FROM panel p JOIN areas a ON p.Area_Code = a.area_code"""
+)
+
+DEATHS_YEAR_OVER_YEAR_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT p.Area_Code, p.Year, p.Total_Number_of_Deaths AS total, q.Total_Number_of_Deaths AS previous_total,
+  p.Total_Number_of_Deaths - q.Total_Number_of_Deaths AS change,
+  CASE WHEN q.Total_Number_of_Deaths <> 0
+    THEN (p.Total_Number_of_Deaths - q.Total_Number_of_Deaths)::DOUBLE * 100.0::DOUBLE
+         / q.Total_Number_of_Deaths::DOUBLE END AS pct_change
+FROM panel p LEFT JOIN panel q ON q.Area_Code = p.Area_Code AND q.Year = p.Year - 1"""
+)
+
+LAGGED_PRICE_PANEL_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT p.Area_Code, p.Year, p.Total_Number_of_Deaths, p.Tobacco_Price_Index,
+  r.tobacco_price_index AS previous_price, p.Affordability_of_Tobacco_Index,
+  r.affordability_of_tobacco_index AS previous_affordability
+FROM panel p LEFT JOIN current_readings r ON r.area_code = p.Area_Code AND r.year = p.Year - 1"""
+)
+
+SEX_RATIO_BY_YEAR_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT Year, CAST(sum(Number_of_Male_Deaths) AS BIGINT) AS male,
+  CAST(sum(Number_of_Female_Deaths) AS BIGINT) AS female,
+  CASE WHEN sum(Number_of_Female_Deaths) <> 0
+    THEN sum(Number_of_Male_Deaths)::DOUBLE / sum(Number_of_Female_Deaths)::DOUBLE END AS ratio,
+  count(*) AS areas
+FROM panel WHERE Number_of_Male_Deaths IS NOT NULL AND Number_of_Female_Deaths IS NOT NULL
+GROUP BY Year"""
+)
+
+_PAIRS = [
+    (a, b)
+    for i, a in enumerate(sorted(_PANEL_NUMERIC))
+    for b in sorted(_PANEL_NUMERIC)[i + 1 :]
+]
+
+PANEL_CORRELATION_MATRIX_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + "\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, regr_count({a}, {b}) AS pairs, "
+        f"{_corr_sql(a, b)} AS correlation FROM panel"
+        for a, b in _PAIRS
+    )
+)
+
+TARGET_CORRELATION_SCREEN_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + "\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {_corr_sql('Total_Number_of_Deaths', c)} AS correlation, "
+        f"regr_count(Total_Number_of_Deaths, {c}) AS pairs FROM panel"
+        for c in _PANEL_NUMERIC
+    )
+)
+
+PRICE_DEATH_CORRELATION_BY_YEAR_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + f"""
+SELECT Year, regr_count(Total_Number_of_Deaths, Tobacco_Price_Index) AS pairs,
+  {_corr_sql('Total_Number_of_Deaths', 'Tobacco_Price_Index')} AS correlation
+FROM panel GROUP BY Year"""
+)
+
+TOP_AREAS_BY_DEATHS_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT Year, rank, Area_Code, Total_Number_of_Deaths FROM (
+  SELECT Year, Area_Code, Total_Number_of_Deaths, CAST(row_number() OVER (
+    PARTITION BY Year ORDER BY Total_Number_of_Deaths DESC, Area_Code ASC) AS INTEGER) AS rank
+  FROM panel WHERE Total_Number_of_Deaths IS NOT NULL)
+WHERE rank <= 10"""
+)
+
+REGION_ROLLUP_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT CASE grouping(a.region_code, p.Year) WHEN 0 THEN 'region_year' WHEN 1 THEN 'region' ELSE 'all' END AS level,
+  a.region_code, p.Year, CAST(sum(p.Total_Number_of_Deaths) AS BIGINT) AS total_deaths,
+  count(DISTINCT p.Area_Code) AS areas
+FROM panel p LEFT JOIN areas a ON p.Area_Code = a.area_code
+GROUP BY ROLLUP (a.region_code, p.Year)"""
+)
