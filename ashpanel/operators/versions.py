@@ -62,7 +62,7 @@ def latest_pivot(
     df: DataFrame,
     keys: Sequence[str],
     category: str,
-    names: dict[str, str],
+    names: dict[str | None, str],
     order: Sequence[str],
     value: str,
 ) -> DataFrame:
@@ -77,14 +77,47 @@ def latest_pivot(
     """
     keys = list(keys)
     aggs = []
+    wanted = F.lit(False)
     for cat, name in names.items():
-        hit = F.col(category) == F.lit(cat)
+        # a None category selects the rows where the category is null
+        hit = F.col(category).isNull() if cat is None else (F.col(category) == F.lit(cat))
+        wanted = wanted | hit
         payload = F.struct(*[F.col(c) for c in order], F.col(value).alias("_value"))
         aggs.append(F.max(F.when(hit, payload)).alias(f"_latest_{name}"))
-    out = df.filter(F.col(category).isin(list(names))).groupBy(*keys).agg(*aggs)
+    out = df.filter(wanted).groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys]
     for name in names.values():
         latest = F.col(f"_latest_{name}")
         cols.append(latest["_value"].alias(name))
         cols.append(latest.isNotNull().alias(f"_has_{name}"))
     return out.select(*cols)
+
+
+def upsert_latest(
+    current: DataFrame | None,
+    updates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    versions: str | None = None,
+) -> DataFrame:
+    """Merge ``updates`` into ``current`` by key: the greatest ``order`` tuple wins.
+
+    Both frames have the same columns.  A key's row is replaced only by a row
+    that sorts later, so replaying an update, or applying one with older rows,
+    changes nothing.  ``versions`` (a count of distinct ids) keeps the larger
+    of the two counts, which is exact when each side counts all versions it
+    has seen of the key.  One aggregation, partially applied before its
+    shuffle.
+    """
+    if current is None:
+        return updates
+    cols = updates.columns
+    merged = current.select(*cols).unionByName(updates.select(*cols))
+    fields = [*order, *[c for c in cols if c not in keys and c not in order and c != versions]]
+    aggs = [F.max(F.struct(*[F.col(c) for c in fields])).alias("_latest")]
+    if versions:
+        aggs.append(F.max(versions).alias(versions))
+    out = merged.groupBy(*keys).agg(*aggs)
+    return out.select(
+        *[F.col(c) if (c in keys or c == versions) else F.col("_latest")[c].alias(c) for c in cols]
+    )
