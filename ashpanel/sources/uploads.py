@@ -92,38 +92,46 @@ def infer_upload_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_typed_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Validate and type the data lines of every file against its own header.
-
-    ``columns`` are the expected column names (header names trimmed, spaces
-    replaced by underscores), in output order; the first is the year.  A
-    line is skipped when it is empty after trimming or starts with '#'.  It
-    is valid when it has exactly as many fields as ``columns``, every field
-    trimmed is a whole number or empty, the year is not empty, and all
-    values fit in 32 bits.  Returns the kept lines with ``valid``, typed
-    ``columns`` (named as given) and ``reason`` (null when valid).
-    """
-    names = headers(lines).select(
+def header_names(lines: DataFrame) -> DataFrame:
+    """One row per file: ``upload_id`` and ``names``, header fields trimmed, spaces as underscores."""
+    return headers(lines).select(
         "upload_id",
         F.transform("header", lambda h: F.regexp_replace(F.trim(h), " ", "_")).alias("names"),
     )
+
+
+def kept_data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines that are neither blank after trimming nor '#' comments."""
     body = data_lines(lines)
-    body = body.filter((F.trim(F.col("text")) != "") & ~F.col("text").startswith("#"))
-    joined = body.join(names, "upload_id", "left")
+    return body.filter((F.trim(F.col("text")) != "") & ~F.col("text").startswith("#"))
+
+
+def _position(name: str) -> Column:
+    """1-based place of ``name`` in the header ``names``; null when absent."""
+    pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
+    return F.when(pos > 0, pos)
+
+
+def type_lines(joined: DataFrame, columns: list[str]) -> DataFrame:
+    """Validate and type data lines that carry their file's header ``names``.
 
+    ``columns`` are the expected column names (header names trimmed, spaces
+    replaced by underscores), in output order; the first is the year.  A
+    line is valid when it has exactly as many fields as ``columns``, every
+    field trimmed is a whole number or empty, the year is not empty, and all
+    values fit in 32 bits.  Returns upload_id, line_no, area_code,
+    received_at, line, the typed ``columns`` and ``reason`` (null when valid).
+    """
     n_fields = F.size("fields")
-    typed, checks = [], []
+    typed = []
+    all_ok = F.lit(True)
     for name in columns:
-        idx = F.array_position(F.col("names"), F.lit(name))
-        raw = F.trim(F.try_element_at(F.col("fields"), idx.cast("int")))
-        value = F.when(raw != "", raw.try_cast("int"))
-        typed.append(value.alias(name))
+        idx = _position(name)
+        raw = F.trim(F.try_element_at(F.col("fields"), idx))
+        typed.append(F.when(raw != "", raw.try_cast("int")).alias(name))
         ok = (raw == "") | (raw.rlike(WHOLE_PATTERN) & raw.try_cast("int").isNotNull())
-        checks.append(F.coalesce(ok, F.lit(False)))
-    all_ok = F.lit(True)
-    for c in checks:
-        all_ok = all_ok & c
-    year_raw = F.trim(F.try_element_at(F.col("fields"), F.array_position(F.col("names"), F.lit(columns[0])).cast("int")))
+        all_ok = all_ok & F.coalesce(ok, F.lit(False))
+    year_raw = F.trim(F.try_element_at(F.col("fields"), _position(columns[0])))
     reason = (
         F.when(F.col("names").isNull(), F.lit("no_header"))
         .when(n_fields != len(columns), F.lit("field_count"))
@@ -133,3 +141,12 @@ def parse_typed_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     return joined.select(
         "upload_id", "line_no", "area_code", "received_at", "line", *typed, reason.alias("reason")
     )
+
+
+def parse_typed_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Validate and type the data lines of every file against its own header (see ``type_lines``).
+
+    A line whose file has no header line is kept with reason 'no_header'.
+    """
+    joined = kept_data_lines(lines).join(header_names(lines), "upload_id", "left")
+    return type_lines(joined, columns)
