@@ -34,51 +34,57 @@ def pair_count(y: Column | str, x: Column | str) -> Column:
     return F.regr_count(y, x)
 
 
+def _pair_correlations(cells: Column, keys: Sequence[str], df: DataFrame) -> DataFrame:
+    """Explode one (keys..., x, y) struct per pair and aggregate per pair.
+
+    Grouping by the pair keeps the aggregate narrow (four accumulators),
+    so generated code stays small however many pairs there are, and partial
+    aggregation leaves one row per pair per partition before the shuffle.
+    """
+    long = df.select(F.inline(cells))
+    return long.groupBy(*keys).agg(
+        pair_count("y", "x").alias("pairs"),
+        pearson("y", "x").alias("correlation"),
+    )
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every unordered pair of ``columns``, in one pass.
+    """Pearson correlation of every unordered pair of ``columns``.
 
     One row per pair, ``column_a`` before ``column_b`` in binary text order,
     with ``pairs`` (rows where both are non-null) and ``correlation``.
     """
     names = sorted(columns, key=lambda s: s.encode("utf-8"))
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(pair_count(a, b).alias(f"n{i}"))
-        aggs.append(pearson(a, b).alias(f"r{i}"))
-    wide = df.agg(*aggs)
     cells = F.array(
         *[
             F.struct(
                 F.lit(a).alias("column_a"),
                 F.lit(b).alias("column_b"),
-                F.col(f"n{i}").alias("pairs"),
-                F.col(f"r{i}").alias("correlation"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
             )
-            for i, (a, b) in enumerate(pairs)
+            for a, b in pairs
         ]
     )
-    return wide.select(F.inline(cells))
+    return _pair_correlations(cells, ["column_a", "column_b"], df)
 
 
 def target_correlations(df: DataFrame, target: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Correlation of ``target`` with each numeric column (itself included), in one pass."""
+    """Correlation of ``target`` with each numeric column (itself included)."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    wide = df.agg(
-        *[x for c in columns for x in (pearson(target, c).alias(f"r_{c}"), pair_count(target, c).alias(f"n_{c}"))]
-    )
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"r_{c}").alias("correlation"),
-                F.col(f"n_{c}").alias("pairs"),
+                F.col(c).cast("double").alias("x"),
+                F.col(target).cast("double").alias("y"),
             )
             for c in columns
         ]
     )
-    return wide.select(F.inline(cells))
+    return _pair_correlations(cells, ["column_name"], df).select("column_name", "correlation", "pairs")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str], cast: str | None = None) -> DataFrame:
