@@ -11,6 +11,8 @@ aggregates reach the Spark driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -311,11 +313,20 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    fits = {
-        "linear": (fit_linear(rows), fit_linear(train)),
-        "tree": (fit_tree(rows), fit_tree(train)),
-        "gbt": (fit_gbt(rows, max_depth=4), fit_gbt(train, max_depth=5)),
+    tasks = {
+        ("linear", "full"): lambda: fit_linear(rows),
+        ("linear", "train"): lambda: fit_linear(train),
+        ("tree", "full"): lambda: fit_tree(rows),
+        ("tree", "train"): lambda: fit_tree(train),
+        ("gbt", "full"): lambda: fit_gbt(rows, max_depth=4),
+        ("gbt", "train"): lambda: fit_gbt(train, max_depth=5),
     }
+    # the six fits are independent; running them from a thread pool lets their
+    # (small, sequential) Spark jobs share the cluster, as MLlib's tuners do
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {key: pool.submit(task) for key, task in tasks.items()}
+        fitted = {key: f.result() for key, f in futures.items()}
+    fits = {name: (fitted[(name, "full")], fitted[(name, "train")]) for name in ("linear", "tree", "gbt")}
     parts = []
     for name, (full, part) in fits.items():
         for evaluation, model, data in (("training", full, rows), ("holdout", part, test)):

@@ -81,13 +81,18 @@ def current_records(
     )
 
 
-def current_readings(readings: DataFrame, versions: bool = False) -> DataFrame:
-    """Current indicator reading per (area, year), all indicators kept, nulls included."""
+def current_readings(
+    readings: DataFrame, versions: bool = False, columns: list[str] | tuple[str, ...] = tuple(INDICATOR_COLUMNS)
+) -> DataFrame:
+    """Current indicator reading per (area, year), nulls kept (a later null still wins).
+
+    ``columns`` limits the indicators carried, so the scan reads only those.
+    """
     return latest_per_key(
         readings,
         ["area_code", "year"],
         READING_ORDER,
-        carry=INDICATOR_COLUMNS,
+        carry=list(columns),
         versions_of="reading_id" if versions else None,
     )
 
@@ -114,7 +119,7 @@ def panel_from(records: DataFrame, readings: DataFrame) -> DataFrame:
         strict_int("female_text").alias(FEMALE_DEATHS),
     )
     readings_now = current_readings(
-        readings.filter(F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR))
+        readings.filter(F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR)), columns=INDICATOR_COLUMNS[:7]
     )
     joined = deaths.join(readings_now, ["area_code", "year"], "inner")
     return joined.select(
