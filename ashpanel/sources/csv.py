@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, comment: str | None = None
+) -> DataFrame:
     """Read CSV files with a header; empty fields become null.
 
     Without ``schema`` the column types are inferred by one distributed pass
     over the whole input; a column with any non-numeric text becomes string.
     Passing a schema skips that pass.  Header names are kept exactly, spaces
-    included (``normalize_names`` in ``operators.columns`` fixes them).
+    included (``normalize_names`` in ``operators.columns`` fixes them).  Each
+    file's first line is its header; ``comment`` marks lines to skip.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    if comment:
+        reader = reader.option("comment", comment)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
