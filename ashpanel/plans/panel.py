@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashpanel.functions import row_total, strict_int
+from ashpanel.operators.columns import filter_equals, filter_range
 from ashpanel.operators.versions import latest_per_key, latest_pivot
 from ashpanel.sources import load
 from ashpanel.sources.tables import INDICATOR_COLUMNS
@@ -99,25 +100,22 @@ def current_readings(
 
 def panel_from(records: DataFrame, readings: DataFrame) -> DataFrame:
     """Build the panel plan from the two raw tables (nothing is executed)."""
-    measure = records.filter(
-        F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
-        & (F.col("metric") == ATTRIBUTABLE)
-        & (F.col("diagnosis_type") == ALL_DEATHS)
+    measure = filter_equals(
+        filter_range(records, "year", PANEL_FIRST_YEAR, PANEL_LAST_YEAR),
+        {"metric": ATTRIBUTABLE, "diagnosis_type": ALL_DEATHS},
     )
+    # parsing before the version choice is equivalent (the parse depends only on
+    # the chosen row) and keeps the aggregation buffer fixed-width, so Spark can
+    # hash-aggregate instead of sorting
     deaths = latest_pivot(
-        measure,
+        measure.withColumn("deaths", strict_int("value")),
         ["area_code", "year", "icd10_code"],
         "sex",
-        {MALE: "male_text", FEMALE: "female_text"},
+        {MALE: MALE_DEATHS, FEMALE: FEMALE_DEATHS},
         RECORD_ORDER,
-        "value",
-    ).filter(F.col("_has_male_text") & F.col("_has_female_text"))
-    deaths = deaths.select(
-        "area_code",
-        "year",
-        strict_int("male_text").alias(MALE_DEATHS),
-        strict_int("female_text").alias(FEMALE_DEATHS),
-    )
+        "deaths",
+    ).filter(F.col(f"_has_{MALE_DEATHS}") & F.col(f"_has_{FEMALE_DEATHS}"))
+    deaths = deaths.select("area_code", "year", MALE_DEATHS, FEMALE_DEATHS)
     readings_now = current_readings(
         readings.filter(F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR)), columns=INDICATOR_COLUMNS[:7]
     )
