@@ -207,3 +207,29 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("all"))
     )
     return out.select(level.alias("level"), "region_code", "Year", "total_deaths", "areas")
+
+
+def country_year_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributable deaths and deaths per 100,000 residents by country and year.
+
+    Panel rows take their area's population and region from the area
+    register and the region's country from the region register (inner
+    joins; both registers are small and broadcast on their measured size).
+    ``total_deaths`` sums every non-null total; the rate uses only rows with
+    both a total and a population, so areas without a population do not
+    dilute it.
+    """
+    areas = load(spark, data_dir, "areas").select(
+        F.col("area_code").alias("Area_Code"), "region_code", "population"
+    )
+    regions = load(spark, data_dir, "regions").select("region_code", F.col("country_name").alias("Country_Name"))
+    rows = build_panel(spark, data_dir).join(areas, "Area_Code", "inner").join(regions, "region_code", "inner")
+    both = F.col(TOTAL_DEATHS).isNotNull() & F.col("population").isNotNull()
+    out = rows.groupBy("Country_Name", "Year").agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.sum(TOTAL_DEATHS).alias("total_deaths"),
+        F.sum(F.when(both, F.col(TOTAL_DEATHS))).alias("_rated_deaths"),
+        F.sum(F.when(both, F.col("population"))).alias("population"),
+    )
+    rate = F.try_divide(F.col("_rated_deaths").cast("double") * 100000.0, F.col("population").cast("double"))
+    return out.select("Country_Name", "Year", "areas", "total_deaths", "population", rate.alias("rate_per_100k"))

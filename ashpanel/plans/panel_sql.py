@@ -265,3 +265,20 @@ SELECT CASE grouping(a.region_code, p.Year) WHEN 0 THEN 'region_year' WHEN 1 THE
 FROM panel p LEFT JOIN areas a ON p.Area_Code = a.area_code
 GROUP BY ROLLUP (a.region_code, p.Year)"""
 )
+
+COUNTRY_YEAR_DEATHS_SQL = (
+    "WITH "
+    + PANEL_CTE
+    + """
+SELECT g.country_name AS Country_Name, p.Year, count(*) AS areas,
+  CAST(sum(p.Total_Number_of_Deaths) AS BIGINT) AS total_deaths,
+  CAST(sum(CASE WHEN p.Total_Number_of_Deaths IS NOT NULL AND a.population IS NOT NULL THEN a.population END) AS BIGINT)
+    AS population,
+  CASE WHEN sum(CASE WHEN p.Total_Number_of_Deaths IS NOT NULL AND a.population IS NOT NULL THEN a.population END) <> 0
+    THEN sum(CASE WHEN p.Total_Number_of_Deaths IS NOT NULL AND a.population IS NOT NULL
+                  THEN p.Total_Number_of_Deaths END)::DOUBLE * 100000.0::DOUBLE
+         / sum(CASE WHEN p.Total_Number_of_Deaths IS NOT NULL AND a.population IS NOT NULL
+                    THEN a.population END)::DOUBLE END AS rate_per_100k
+FROM panel p JOIN areas a ON p.Area_Code = a.area_code JOIN regions g ON a.region_code = g.region_code
+GROUP BY 1, 2"""
+)

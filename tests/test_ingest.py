@@ -14,6 +14,7 @@ def _record(rid, sex, metric, value):
 
 
 def test_validate_records_reasons(spark):
+    # made-up deliveries, malformed on purpose for the test
     rows = [
         _record(1, "Male", "Attributable number", " 12 "),
         _record(2, "male", "Attributable number", "12"),
@@ -62,6 +63,7 @@ def _lines(upload, texts, header=HEADER):
 
 
 def test_parse_typed_lines_keeps_good_and_flags_bad(spark):
+    # made-up file lines, corrupted on purpose for the test
     texts = [
         "2015,1294,387,335,196,104,19411,1152387,3",
         "1984,100,100,100,99,59,,,",
@@ -87,6 +89,7 @@ def test_parse_typed_lines_keeps_good_and_flags_bad(spark):
 
 
 def test_infer_upload_schema(spark):
+    # a made-up file for the test
     header = "Year,Price,Ratio,Note,Empty"
     texts = ["2015,10,1.5,a,", "2014,11,2,b,", "", "2013, 12,3.25,c"]
     df = spark.createDataFrame(_lines(3, texts, header=header), INDICATOR_UPLOADS)

@@ -16,6 +16,7 @@ from ashpanel.functions import strict_int
 
 
 def _version_rows(n=400, seed=3):
+    """Made-up figures with revisions, null sexes and exact copies, for the tests."""
     rng = random.Random(seed)
     rows = []
     for rid in range(n):
@@ -139,6 +140,7 @@ def test_global_position_matches_a_full_sort(spark):
 
 def test_read_csv_with_crlf_spaces_and_bad_number(spark, scratch):
     path = os.path.join(scratch, "metrics.csv")
+    # a made-up file: CRLF ends, a spaced header, an empty last field, one bad number
     with open(path, "w", newline="") as fh:
         fh.write("Year,Price Index,Share\r\n2015,100,3\r\n2014,bad,\r\n")
     df = read_csv(spark, path)

@@ -39,6 +39,7 @@ CASES = {
     ),
     "top_areas_by_deaths": (panel_analytics.top_areas_by_deaths, panel_sql.TOP_AREAS_BY_DEATHS_SQL),
     "region_rollup": (panel_analytics.region_rollup, panel_sql.REGION_ROLLUP_SQL),
+    "country_year_deaths": (panel_analytics.country_year_deaths, panel_sql.COUNTRY_YEAR_DEATHS_SQL),
     "current_death_records": (records.current_death_records, records_sql.CURRENT_DEATH_RECORDS_SQL),
     "current_indicator_readings": (records.current_indicator_readings, records_sql.CURRENT_INDICATOR_READINGS_SQL),
     "attributable_share_by_area": (records.attributable_share_by_area, records_sql.ATTRIBUTABLE_SHARE_BY_AREA_SQL),
