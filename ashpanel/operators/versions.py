@@ -11,9 +11,10 @@ a final one after the shuffle, so a key that holds a large share of all rows
 is collapsed to one row per partition before anything moves.  No window
 sorts a whole key group inside one task.
 
-Counting versions (distinct ids per key) adds one more aggregation: rows are
-first collapsed per ``(key, id)``, which also removes exact repeats, and then
-counted per key.  Both steps again aggregate partially before shuffling.
+Counting versions (distinct ids per key) adds one more aggregation: exact
+copies (rows sharing an id, which deliveries promise are identical) are first
+removed by a hash-based ``distinct``, and the remaining rows are counted per
+key.  Both steps again aggregate partially before shuffling.
 """
 
 from __future__ import annotations
@@ -45,9 +46,13 @@ def latest_per_key(
         out = df.groupBy(*keys).agg(F.max(payload).alias("_latest"))
         extra = []
     else:
-        per_version = df.groupBy(*keys, versions_of).agg(F.max(payload).alias("_latest"))
+        # copies share an id and are identical, so a hash-based distinct over the
+        # used columns removes them (shuffled by the whole row, so a heavily
+        # copied or revised key is spread over many tasks); counting the
+        # remaining rows per key then counts distinct ids
+        per_version = df.select(*keys, *dict.fromkeys([versions_of, *fields])).distinct()
         out = per_version.groupBy(*keys).agg(
-            F.max("_latest").alias("_latest"), F.count(F.lit(1)).cast("int").alias(versions_name)
+            F.max(payload).alias("_latest"), F.count(F.lit(1)).cast("int").alias(versions_name)
         )
         extra = [F.col(versions_name)]
     return out.select(*keys, *[F.col("_latest")[c].alias(c) for c in fields], *extra)

@@ -147,3 +147,24 @@ def test_read_csv_with_crlf_spaces_and_bad_number(spark, scratch):
     report = {r.column_name: r.data_type for r in schema_report(df).collect()}
     assert report == {"Year": "int", "Price Index": "string", "Share": "int"}
     assert df.filter("Year = 2014").first()["Share"] is None
+
+
+def test_version_choice_with_a_hot_key_spread_over_partitions(spark):
+    # made-up rows: one key holds a third of all rows, in copies and revisions
+    rows = []
+    for rid in range(3000):
+        hot = rid % 3 == 0
+        key = ("HOT", 1) if hot else (f"k{rid % 97}", rid % 5)
+        loaded = dt.datetime(2020, 1, 1) + dt.timedelta(seconds=rid % 50)
+        rows.append((rid, *key, loaded, str(rid)))
+        if hot and rid % 2 == 0:
+            rows.append((rid, *key, loaded, str(rid)))
+    df = spark.createDataFrame(rows, "record_id long, area string, year int, loaded_at timestamp_ntz, value string").repartition(7)
+    got = latest_per_key(df, ["area", "year"], ["loaded_at", "record_id"], ["value"], versions_of="record_id")
+    hot = got.filter("area = 'HOT'").first()
+    hot_rows = [r for r in rows if r[1] == "HOT"]
+    best = max(hot_rows, key=lambda r: (r[3], r[0]))
+    assert (hot.record_id, hot.value) == (best[0], best[4])
+    assert hot.versions == len({r[0] for r in hot_rows})
+    pivot = latest_pivot(df, ["year"], "area", {"HOT": "hot"}, ["loaded_at", "record_id"], "value").first()
+    assert pivot.hot == best[4]
