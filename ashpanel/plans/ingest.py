@@ -1,10 +1,11 @@
 """Ingest jobs: raw deliveries to typed clean tables plus quarantines.
 
-Each ingest validates every row, writes the rows that fail (with a reason)
-to a quarantine table and the rows that pass to the clean table, and returns
-the clean table as written.  The validated rows are checkpointed once into
-the shared checkpoint folder, so the two writes do not each re-read and
-re-validate the raw input, and a lost executor never forces a re-read of it.
+Each ingest validates every row and writes, in one pass over the input, two
+tables side by side in a new run folder: ``outcome=clean`` (rows that pass,
+typed) and ``outcome=quarantine`` (rows that fail, with the raw text and a
+reason).  It is one partitioned write, so the input is read and validated
+once, and Spark's commit protocol makes both tables appear together or not
+at all.  The clean table is returned as written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ashpanel.plans.panel import ATTRIBUTABLE, FEMALE, INDICATOR_NAMES, MALE, OB
 from ashpanel.sources import load
 from ashpanel.sources.tables import INDICATOR_COLUMNS
 from ashpanel.sources.uploads import infer_upload_schema, parse_typed_lines
-from ashpanel.storage import run_id, table_location, work_root
+from ashpanel.storage import run_id, table_location
 
 # A decimal figure with an optional minus sign; negative figures are rejected separately.
 FIGURE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -54,26 +55,26 @@ def validate_records(records: DataFrame) -> DataFrame:
     return rows.withColumn("parsed_value", number).withColumn("reason", reason)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_cols: list) -> DataFrame:
+    """Write clean and quarantined rows as two tables in one job; return the clean one."""
+    run = f"{location}/run={run_id()}"
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    names = list(dict.fromkeys([c for c in clean_cols] + [c for c in quarantine_cols]))
+    df.select(*names, outcome.alias("outcome")).write.mode("errorifexists").partitionBy("outcome").parquet(run)
+    return df.sparkSession.read.parquet(f"{run}/outcome=clean").select(*clean_cols)
 
 
 def ingest_death_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every delivered record; write clean and quarantine tables; return the clean one."""
-    work_root(spark)
     records = load(spark, data_dir, "death_records")
-    checked = validate_records(records).checkpoint(eager=True)
-    run = f"{table_location(spark, 'ingest_death_records', data_dir)}/run={run_id()}"
-    _write(
-        checked.filter(F.col("reason").isNotNull()).select("record_id", "reason", "value", "batch_id"),
-        f"{run}/quarantine",
+    checked = validate_records(records).withColumnsRenamed(
+        {src: dst for src, dst in CLEAN_RECORD_COLUMNS.items() if src != "value"}
     )
-    clean_cols = [
-        (F.col("parsed_value") if src == "value" else F.col(src)).alias(dst)
-        for src, dst in CLEAN_RECORD_COLUMNS.items()
-    ]
-    return _write(checked.filter(F.col("reason").isNull()).select(*clean_cols), f"{run}/clean")
+    checked = checked.withColumnRenamed("value", "raw_value").withColumnRenamed("parsed_value", "Value")
+    clean_cols = list(CLEAN_RECORD_COLUMNS.values())
+    quarantine_cols = ["record_id", "raw_value", "reason", "batch_id", "loaded_at"]
+    location = table_location(spark, "ingest_death_records", data_dir)
+    return _write_outcomes(checked, location, clean_cols, quarantine_cols)
 
 
 UPLOAD_COLUMNS = ["Year", *[INDICATOR_NAMES[c] for c in INDICATOR_COLUMNS]]
@@ -81,18 +82,12 @@ UPLOAD_COLUMNS = ["Year", *[INDICATOR_NAMES[c] for c in INDICATOR_COLUMNS]]
 
 def ingest_indicator_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse uploaded indicator files into typed yearly rows; quarantine bad lines."""
-    work_root(spark)
     lines = load(spark, data_dir, "indicator_uploads")
-    parsed = parse_typed_lines(lines, UPLOAD_COLUMNS).checkpoint(eager=True)
-    run = f"{table_location(spark, 'ingest_indicator_uploads', data_dir)}/run={run_id()}"
-    _write(
-        parsed.filter(F.col("reason").isNotNull()).select("upload_id", "line_no", F.col("line").alias("text"), "reason"),
-        f"{run}/quarantine",
-    )
-    clean = parsed.filter(F.col("reason").isNull()).select(
-        "upload_id", "line_no", "area_code", "received_at", *UPLOAD_COLUMNS
-    )
-    return _write(clean, f"{run}/typed")
+    parsed = parse_typed_lines(lines, UPLOAD_COLUMNS).withColumnRenamed("line", "text")
+    clean_cols = ["upload_id", "line_no", "area_code", "received_at", *UPLOAD_COLUMNS]
+    quarantine_cols = ["upload_id", "line_no", "text", "reason"]
+    location = table_location(spark, "ingest_indicator_uploads", data_dir)
+    return _write_outcomes(parsed, location, clean_cols, quarantine_cols)
 
 
 def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

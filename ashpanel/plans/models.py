@@ -27,7 +27,6 @@ from ashpanel.operators.regression import (
     fit_tree,
     grouped_least_squares,
     importances,
-    linear_prediction,
     linear_terms,
     metric_rows,
     root_split,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ashpanel.functions import is_missing
 from ashpanel.operators.stats import null_counts as null_count_table
 from ashpanel.operators.stats import value_counts
-from ashpanel.plans.panel import ALL_DEATHS, ATTRIBUTABLE, FEMALE, KEY_NAMES, MALE, NATURAL_KEY
+from ashpanel.plans.panel import ALL_DEATHS, ATTRIBUTABLE, FEMALE, MALE, NATURAL_KEY
 from ashpanel.sources import load
 
 

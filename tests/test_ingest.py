@@ -101,3 +101,18 @@ def test_infer_upload_schema(spark):
         "Note": (4, "string", 0),
         "Empty": (5, "string", 3),
     }
+
+
+def test_ingest_writes_clean_and_quarantine_covering_every_record(spark, small_dir):
+    import os
+
+    from ashpanel.plans.ingest import ingest_death_records
+    from ashpanel.sources import load
+
+    clean = ingest_death_records(spark, small_dir)
+    run = os.path.dirname(os.path.dirname(clean.inputFiles()[0].replace("file:", "")))
+    quarantine = spark.read.parquet(os.path.join(run, "outcome=quarantine"))
+    ids = load(spark, small_dir, "death_records").select("record_id").distinct().count()
+    assert clean.count() + quarantine.count() == ids
+    assert quarantine.filter("reason IS NULL").count() == 0
+    assert clean.join(quarantine, "record_id").count() == 0
