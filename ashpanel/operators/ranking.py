@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ashpanel.storage import work_root
+
 
 def global_position(
     df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
@@ -25,6 +27,7 @@ def global_position(
     rows may be numbered either way.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))

@@ -1,4 +1,4 @@
-"""Where jobs write their tables, and the snapshot-based current table.
+"""Where jobs write their tables, and the snapshot-based current tables.
 
 Every table a job writes lives under the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster must be a shared file system
@@ -151,3 +151,70 @@ class BatchLog:
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(*[f"{self.location}/{f}" for f in folders])
+
+
+class PartitionedSnapshotTable:
+    """A current table split by one key column; an upsert rewrites only touched parts.
+
+    Each commit writes the merged rows of the partition values present in
+    the update (one folder per value, in one job) and appends one commit row
+    per value.  A reader takes, per value, the newest committed folder.  When
+    updates concentrate on few values (recent years, for deliveries arriving
+    mostly in load order), a micro-batch costs the size of those values'
+    rows, not of the whole table.  The partition column must be part of the
+    table's key and never null.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, partition: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.partition = partition
+        self.log_path = f"{self.location}/_commits"
+
+    def _live(self, values: list[str] | None = None) -> list[str]:
+        try:
+            log = self.spark.read.parquet(self.log_path)
+        except AnalysisException:
+            return []
+        if values is not None:
+            log = log.filter(F.col("part").isin(values))
+        latest = log.groupBy("part").agg(F.max(F.struct("version", "committed_at", "folder")).alias("c"))
+        return [r["folder"] for r in latest.select(F.col("c.folder").alias("folder")).collect()]
+
+    def read(self, values: list[str] | None = None) -> DataFrame | None:
+        folders = self._live(values)
+        if not folders:
+            return None
+        return self.spark.read.parquet(*[f"{self.location}/{f}" for f in folders])
+
+    def upsert(self, updates: DataFrame, merge, version: int) -> list[str]:
+        """Merge ``updates`` into the parts they touch with ``merge(current, updates)``.
+
+        Returns the touched partition values (as text).
+        """
+        values = [str(r[0]) for r in updates.select(self.partition).distinct().collect()]
+        if not values:
+            return values
+        merged = merge(self.read(values), updates)
+        folder = f"v={version:020d}-{uuid.uuid4().hex[:10]}"
+        # one shuffle by slice, so each touched slice is written as one file
+        # rather than one small file per task
+        sliced = merged.withColumn("slice", F.col(self.partition).cast("string")).repartition("slice")
+        sliced.write.mode("errorifexists").partitionBy("slice").parquet(f"{self.location}/{folder}")
+        now = time.time()
+        entries = [(int(version), v, f"{folder}/slice={v}", now) for v in values]
+        self.spark.createDataFrame(
+            entries, "version long, part string, folder string, committed_at double"
+        ).coalesce(1).write.mode("append").parquet(self.log_path)
+        return values
+
+
+def stage_batch(df: DataFrame, location: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch to its own folder and read it back.
+
+    Later steps of the batch read the files instead of re-running the
+    streaming plan, and a lost executor costs a re-read, not a recompute.
+    """
+    path = f"{location.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:10]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
