@@ -26,18 +26,28 @@ from pyspark.sql.utils import AnalysisException
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job output: the session's checkpoint folder."""
+    """The shared folder for job output: the session's checkpoint folder.
+
+    The configured ``spark.checkpoint.dir`` is used as given, so tables and
+    stream checkpoints keep the same place across sessions and a restarted
+    job finds its earlier state.  The checkpoint folder is set only when the
+    session has none (Spark adds a unique subfolder each time it is set).
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        master = sc.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(for example an object-store or HDFS path) before running jobs"
-            )
-        root = tempfile.mkdtemp(prefix="ashpanel-")
-    sc.setCheckpointDir(root)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if configured is None:
+            master = sc.master or ""
+            if not master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder "
+                    "(for example an object-store or HDFS path) before running jobs"
+                )
+            configured_here = tempfile.mkdtemp(prefix="ashpanel-")
+            sc.setCheckpointDir(configured_here)
+        else:
+            sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     return root.rstrip("/")
 
 
