@@ -260,3 +260,22 @@ def _profile_sql(table: str) -> str:
 
 
 PROFILE_INPUTS_SQL = _profile_sql("death_records") + "\nUNION ALL " + _profile_sql("indicator_readings")
+
+PROPORTION_CONSISTENCY_SQL = (
+    "WITH "
+    + CURRENT_RECORDS_CTE
+    + f""",
+t AS (
+  SELECT a.area_code AS Area_Code, a.year AS Year, a.icd10_code AS ICD10_Code, a.diagnosis_type AS Diagnosis_Type,
+    a.sex AS Sex, {_SI('a.value')} AS attributable, {_SI('o.value')} AS observed,
+    CASE WHEN coalesce(regexp_full_match(trim(p.value), '[+-]?[0-9]+(\\.[0-9]+)?'), false)
+         THEN TRY_CAST(trim(p.value) AS DOUBLE) END AS proportion
+  FROM current_records a
+  JOIN current_records o ON a.area_code = o.area_code AND a.year = o.year AND a.icd10_code = o.icd10_code
+    AND a.diagnosis_type = o.diagnosis_type AND a.sex IS NOT DISTINCT FROM o.sex
+  JOIN current_records p ON a.area_code = p.area_code AND a.year = p.year AND a.icd10_code = p.icd10_code
+    AND a.diagnosis_type = p.diagnosis_type AND a.sex IS NOT DISTINCT FROM p.sex
+  WHERE a.metric = 'Attributable number' AND o.metric = 'Observed number' AND p.metric = 'Attributable proportion'),
+u AS (SELECT *, CASE WHEN observed > 0 THEN attributable::DOUBLE / observed::DOUBLE END AS implied FROM t)
+SELECT *, proportion - implied AS difference FROM u WHERE abs(proportion - implied) > 0.0005"""
+)

@@ -55,6 +55,7 @@ CASES = {
     "unparsed_values_by_area": (records.unparsed_values_by_area, records_sql.UNPARSED_VALUES_BY_AREA_SQL),
     "revision_history": (records.revision_history, records_sql.REVISION_HISTORY_SQL),
     "value_parse_audit": (records.value_parse_audit, records_sql.VALUE_PARSE_AUDIT_SQL),
+    "proportion_consistency": (records.proportion_consistency, records_sql.PROPORTION_CONSISTENCY_SQL),
     "diagnosis_type_counts": (quality.diagnosis_type_counts, records_sql.DIAGNOSIS_TYPE_COUNTS_SQL),
     "diagnosis_type_share": (quality.diagnosis_type_share, records_sql.DIAGNOSIS_TYPE_SHARE_SQL),
     "duplicate_record_report": (quality.duplicate_record_report, records_sql.DUPLICATE_RECORD_REPORT_SQL),
