@@ -153,7 +153,7 @@ def complete_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count after each cleaning step, from raw records to the complete panel.
 
-    All record-side counts come from one pass over the current records and
+    Record-side counts come from one pass over the distinct natural keys and
     one over the raw records; readings likewise.  The panel counts reuse the
     panel plan.  Results are unioned into one small table.
     """
@@ -164,7 +164,9 @@ def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw_records"),
         F.count_distinct("record_id").alias("distinct_records"),
     )
-    current = current_records(records, carry=())
+    # every stage condition is on key columns, so counting distinct natural
+    # keys (a hash aggregation) is enough; the latest row itself is not needed
+    current = records.select(*NATURAL_KEY).distinct()
     in_years = F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
     measure = in_years & (F.col("metric") == ATTRIBUTABLE) & (F.col("diagnosis_type") == ALL_DEATHS)
     staged = current.agg(
