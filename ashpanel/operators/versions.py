@@ -20,9 +20,11 @@ key.  Both steps again aggregate partially before shuffling.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_per_key(
@@ -63,6 +65,41 @@ def distinct_by(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+# A packed ordering key: microseconds since 1970 shifted by this offset (covers
+# about +-9,500 years), times ID_SPAN, plus the id shifted to be non-negative.
+# Both parts stay non-negative and the result stays below 10^38, so the key
+# is a decimal(38,0) that orders exactly like (timestamp, id).
+MICROS_OFFSET = 300_000_000_000_000_000
+ID_OFFSET = 9_223_372_036_854_775_808
+ID_SPAN = 20_000_000_000_000_000_000
+_KEY_TYPE = T.DecimalType(38, 0)
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+
+
+def packed_order(ts: str, ident: str) -> Column:
+    """One decimal(38,0) that sorts exactly like the pair (ts, ident).
+
+    Aggregating ``max_by(value, packed_order(...))`` keeps a fixed-width
+    buffer, so Spark can use hash aggregation (with map-side combine) where
+    ``max(struct(ts, ident, value))`` would need a sort-based one.
+    """
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
+    high = (micros + F.lit(MICROS_OFFSET)).cast(_KEY_TYPE) * F.lit(Decimal(ID_SPAN)).cast(_KEY_TYPE)
+    low = F.col(ident).cast(_KEY_TYPE) + F.lit(Decimal(ID_OFFSET)).cast(_KEY_TYPE)
+    return (high + low).cast(_KEY_TYPE)
+
+
+def _packable(df: DataFrame, order: Sequence[str], value: str) -> bool:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return (
+        len(order) == 2
+        and isinstance(types.get(order[0]), (T.TimestampType, T.TimestampNTZType))
+        and isinstance(types.get(order[1]), (T.IntegerType, T.LongType))
+        and isinstance(types.get(value), _FIXED_WIDTH)
+    )
+
+
 def latest_pivot(
     df: DataFrame,
     keys: Sequence[str],
@@ -74,27 +111,42 @@ def latest_pivot(
     """Latest version per ``keys + [category]``, widened to one column per category.
 
     Equivalent to ``latest_per_key`` on ``keys + [category]`` followed by a
-    pivot on ``category``, but done in a single hash aggregation (one shuffle):
-    for each category value it keeps ``max(struct(order..., value))`` over that
-    category's rows.  Output: ``keys``, one column per entry of ``names``
-    holding the latest value (null when the category has no row), and for
-    each a boolean ``_has_<name>`` telling whether the category had any row.
+    pivot on ``category``, but done in a single aggregation (one shuffle):
+    for each category value it keeps the value of the row with the greatest
+    ``order`` tuple among that category's rows.  Output: ``keys``, one column
+    per entry of ``names`` holding the latest value (null when the category
+    has no row), and for each a boolean ``_has_<name>`` telling whether the
+    category had any row.
+
+    When the order is (timestamp, integer id) and the value is fixed-width,
+    the order is packed into one decimal and the plan is a hash aggregation;
+    otherwise ``max(struct(order..., value))`` is kept per category.
     """
     keys = list(keys)
+    packed = _packable(df, order, value)
+    source = df.withColumn("_order", packed_order(*order)) if packed else df
     aggs = []
     wanted = F.lit(False)
     for cat, name in names.items():
         # a None category selects the rows where the category is null
         hit = F.col(category).isNull() if cat is None else (F.col(category) == F.lit(cat))
         wanted = wanted | hit
-        payload = F.struct(*[F.col(c) for c in order], F.col(value).alias("_value"))
-        aggs.append(F.max(F.when(hit, payload)).alias(f"_latest_{name}"))
-    out = df.filter(wanted).groupBy(*keys).agg(*aggs)
+        if packed:
+            aggs.append(F.max_by(F.when(hit, F.col(value)), F.when(hit, F.col("_order"))).alias(f"_value_{name}"))
+            aggs.append(F.max(F.when(hit, F.col("_order"))).alias(f"_seen_{name}"))
+        else:
+            payload = F.struct(*[F.col(c) for c in order], F.col(value).alias("_value"))
+            aggs.append(F.max(F.when(hit, payload)).alias(f"_latest_{name}"))
+    out = source.filter(wanted).groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys]
     for name in names.values():
-        latest = F.col(f"_latest_{name}")
-        cols.append(latest["_value"].alias(name))
-        cols.append(latest.isNotNull().alias(f"_has_{name}"))
+        if packed:
+            cols.append(F.col(f"_value_{name}").alias(name))
+            cols.append(F.col(f"_seen_{name}").isNotNull().alias(f"_has_{name}"))
+        else:
+            latest = F.col(f"_latest_{name}")
+            cols.append(latest["_value"].alias(name))
+            cols.append(latest.isNotNull().alias(f"_has_{name}"))
     return out.select(*cols)
 
 

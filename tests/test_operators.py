@@ -168,3 +168,16 @@ def test_version_choice_with_a_hot_key_spread_over_partitions(spark):
     assert hot.versions == len({r[0] for r in hot_rows})
     pivot = latest_pivot(df, ["year"], "area", {"HOT": "hot"}, ["loaded_at", "record_id"], "value").first()
     assert pivot.hot == best[4]
+
+
+def test_packed_order_sorts_like_the_pair(spark):
+    from ashpanel.operators.versions import packed_order
+
+    rng = random.Random(13)
+    rows = []
+    for _ in range(300):
+        ts = dt.datetime(1900, 1, 1) + dt.timedelta(seconds=rng.randint(0, 300 * 365 * 86400), microseconds=rng.randint(0, 999999))
+        rows.append((ts, rng.choice([-(2**63), -5, 0, 1, 7, 2**62, 2**63 - 1, rng.randint(-(10**12), 10**12)])))
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, id long").withColumn("k", packed_order("ts", "id"))
+    got = [(r.ts, r.id) for r in df.orderBy("k").collect()]
+    assert got == sorted(rows)
