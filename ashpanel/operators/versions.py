@@ -43,20 +43,24 @@ def latest_per_key(
     """
     keys = list(keys)
     fields = list(dict.fromkeys([*order, *carry]))
-    payload = F.struct(*[F.col(c) for c in fields]).alias("_latest")
-    if versions_of is None:
-        out = df.groupBy(*keys).agg(F.max(payload).alias("_latest"))
-        extra = []
-    else:
+    source = df
+    if versions_of is not None:
         # copies share an id and are identical, so a hash-based distinct over the
         # used columns removes them (shuffled by the whole row, so a heavily
         # copied or revised key is spread over many tasks); counting the
         # remaining rows per key then counts distinct ids
-        per_version = df.select(*keys, *dict.fromkeys([versions_of, *fields])).distinct()
-        out = per_version.groupBy(*keys).agg(
-            F.max(payload).alias("_latest"), F.count(F.lit(1)).cast("int").alias(versions_name)
-        )
-        extra = [F.col(versions_name)]
+        source = df.select(*keys, *dict.fromkeys([versions_of, *fields])).distinct()
+    extra_aggs = [F.count(F.lit(1)).cast("int").alias(versions_name)] if versions_of else []
+    extra = [F.col(versions_name)] if versions_of else []
+    if all(_packable(df, order, c) for c in fields):
+        # every field is fixed-width: one max_by per field over a packed order
+        # keeps the aggregation buffer fixed-width, so Spark hash-aggregates
+        source = source.withColumn("_order", packed_order(*order))
+        aggs = [F.max_by(F.col(c), F.col("_order")).alias(c) for c in fields]
+        out = source.groupBy(*keys).agg(*aggs, *extra_aggs)
+        return out.select(*keys, *fields, *extra)
+    payload = F.struct(*[F.col(c) for c in fields]).alias("_latest")
+    out = source.groupBy(*keys).agg(F.max(payload).alias("_latest"), *extra_aggs)
     return out.select(*keys, *[F.col("_latest")[c].alias(c) for c in fields], *extra)
 
 
@@ -73,7 +77,10 @@ MICROS_OFFSET = 300_000_000_000_000_000
 ID_OFFSET = 9_223_372_036_854_775_808
 ID_SPAN = 20_000_000_000_000_000_000
 _KEY_TYPE = T.DecimalType(38, 0)
-_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
 
 
 def packed_order(ts: str, ident: str) -> Column:
