@@ -10,7 +10,7 @@ from ashpanel.functions import coerce_count, is_decimal_text, lenient_long, stri
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 
 
-def reference(text):
+def plain_reading(text):
     """(strict int or None, lenient bigint) by the documented rules."""
     if text is None:
         return None, 0
@@ -29,13 +29,13 @@ texts = st.one_of(st.none(), st.lists(pieces, max_size=5).map("".join), st.integ
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=40))
-def test_parsers_match_the_reference(spark, values):
+def test_parsers_match_a_plain_reading(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     rows = df.select(
         strict_int("v").alias("s"), lenient_long("v").alias("l"), coerce_count("v").alias("c"), is_decimal_text("v").alias("d")
     ).collect()
     for v, r in zip(values, rows):
-        strict, lenient = reference(v)
+        strict, lenient = plain_reading(v)
         assert r.s == strict, v
         assert r.l == lenient, v
         assert r.c == (strict if strict is not None else 0), v
