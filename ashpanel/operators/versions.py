@@ -5,11 +5,15 @@ A published figure can be delivered again (an exact copy, same id) or revised
 each key, the row with the greatest ordering tuple, such as
 ``(loaded_at, record_id)``: latest load wins, ties go to the larger id.
 
-The plan is a hash aggregation of ``max(struct(order..., payload...))``.
-Spark runs it in two steps, a partial aggregate on each input partition and
-a final one after the shuffle, so a key that holds a large share of all rows
-is collapsed to one row per partition before anything moves.  No window
-sorts a whole key group inside one task.
+The plan is one aggregation per key.  Spark runs it in two steps, a partial
+aggregate on each input partition and a final one after the shuffle, so a
+key that holds a large share of all rows is collapsed to one row per
+partition before anything moves.  No window sorts a whole key group inside
+one task.  When every carried column is fixed-width, the ordering
+``(timestamp, id)`` is packed into one decimal and each column is taken with
+``max_by``: the buffers stay fixed-width and Spark hash-aggregates.  Text
+payloads use ``max(struct(order..., payload...))``, which Spark runs as a
+sort-based aggregation that spills to disk when it must.
 
 Counting versions (distinct ids per key) adds one more aggregation: exact
 copies (rows sharing an id, which deliveries promise are identical) are first
@@ -64,11 +68,6 @@ def latest_per_key(
     return out.select(*keys, *[F.col("_latest")[c].alias(c) for c in fields], *extra)
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per value of ``key``, for tables whose repeated keys are exact copies."""
-    return df.dropDuplicates([key])
-
-
 # A packed ordering key: microseconds since 1970 shifted by this offset (covers
 # about +-9,500 years), times ID_SPAN, plus the id shifted to be non-negative.
 # Both parts stay non-negative and the result stays below 10^38, so the key
