@@ -116,6 +116,7 @@ JOBS: dict[str, Job] = _named(
             "stream_late_record_alerts",
             "stream_batch_counts",
             "stream_indicator_upload_ingest",
+            "stream_sex_widened_deaths",
         ],
     ),
 )

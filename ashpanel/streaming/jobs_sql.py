@@ -6,12 +6,13 @@ the input tables.
 """
 
 from ashpanel.plans.panel_sql import CURRENT_RECORDS_CTE, strict_int_sql
-from ashpanel.plans.records_sql import CURRENT_DEATH_RECORDS_SQL, LATE_RECORDS_SQL
+from ashpanel.plans.records_sql import CURRENT_DEATH_RECORDS_SQL, LATE_RECORDS_SQL, SEX_WIDENED_DEATHS_SQL
 from ashpanel.plans.series_sql import INGEST_INDICATOR_UPLOADS_SQL
 
 STREAM_CURRENT_DEATH_RECORDS_SQL = CURRENT_DEATH_RECORDS_SQL
 STREAM_LATE_RECORD_ALERTS_SQL = LATE_RECORDS_SQL
 STREAM_INDICATOR_UPLOAD_INGEST_SQL = INGEST_INDICATOR_UPLOADS_SQL
+STREAM_SEX_WIDENED_DEATHS_SQL = SEX_WIDENED_DEATHS_SQL
 
 STREAM_REGION_YEAR_TOTALS_SQL = (
     "WITH "

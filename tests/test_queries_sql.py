@@ -83,6 +83,7 @@ CASES = {
     "stream_region_year_totals": (streams.stream_region_year_totals, streams_sql.STREAM_REGION_YEAR_TOTALS_SQL),
     "stream_late_record_alerts": (streams.stream_late_record_alerts, streams_sql.STREAM_LATE_RECORD_ALERTS_SQL),
     "stream_batch_counts": (streams.stream_batch_counts, streams_sql.STREAM_BATCH_COUNTS_SQL),
+    "stream_sex_widened_deaths": (streams.stream_sex_widened_deaths, streams_sql.STREAM_SEX_WIDENED_DEATHS_SQL),
     "stream_indicator_upload_ingest": (
         streams.stream_indicator_upload_ingest,
         streams_sql.STREAM_INDICATOR_UPLOAD_INGEST_SQL,
