@@ -42,7 +42,8 @@ CLEAN_RECORD_COLUMNS = {
 
 def validate_records(records: DataFrame) -> DataFrame:
     """One row per record id with its parsed value and a failure ``reason`` (null if valid)."""
-    rows = records.dropDuplicates(["record_id"])
+    # copies share an id and are identical, so a hash distinct keeps one per id
+    rows = records.distinct()
     text = F.trim(F.col("value"))
     number = F.when(text.rlike(FIGURE_PATTERN), text.try_cast("double"))
     reason = (
