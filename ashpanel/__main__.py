@@ -18,6 +18,7 @@ from ashpanel.jobs import JOBS
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, and print or write its result."""
     parser = argparse.ArgumentParser(prog="ashpanel", description="Run one ashpanel job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def split_fraction(seed: int, *keys: Column | str) -> Column:
+    """The row's place u in [0, 1) from the MD5 of '<seed>:<key1>:<key2>...'."""
     parts = [F.lit(str(seed))]
     for k in keys:
         parts.append(F.lit(":"))
@@ -22,4 +23,5 @@ def split_fraction(seed: int, *keys: Column | str) -> Column:
 
 
 def split_label(fraction: Column, train_share: float = 0.6) -> Column:
+    """'train' when the place is below ``train_share``, else 'test'."""
     return F.when(fraction < F.lit(train_share), F.lit("train")).otherwise(F.lit("test"))

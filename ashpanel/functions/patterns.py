@@ -16,8 +16,10 @@ def _col(c: Column | str) -> Column:
 
 
 def contains(c: Column | str, pattern: str) -> Column:
+    """True when the pattern occurs anywhere in the text; false for null."""
     return F.coalesce(_col(c).rlike(pattern), F.lit(False))
 
 
 def matches(c: Column | str, pattern: str) -> Column:
+    """True when the text starts with the pattern; false for null."""
     return F.coalesce(_col(c).rlike(f"^(?:{pattern})"), F.lit(False))

@@ -21,6 +21,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
 
 
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns (old name -> new name) in one projection."""
     return df.withColumnsRenamed(dict(mapping))
 
 
@@ -36,10 +37,12 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def select_numeric(df: DataFrame) -> DataFrame:
+    """Keep the numeric columns, decided from the schema (never from a row)."""
     return df.select(*numeric_columns(df))
 
 
 def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns from expressions, in one projection."""
     return df.withColumns(dict(exprs))
 
 

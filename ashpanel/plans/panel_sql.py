@@ -15,6 +15,7 @@ STRICT_INT_SQL = (
 
 
 def strict_int_sql(column: str) -> str:
+    """The strict figure reading of ``column`` as a DuckDB expression."""
     return STRICT_INT_SQL.format(c=column)
 
 

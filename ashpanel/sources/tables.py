@@ -71,6 +71,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the table ``name`` (a Parquet file or folder) in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -83,4 +84,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every input table of ``data_dir`` by name (lazy; nothing is read yet)."""
     return {name: load(spark, data_dir, name) for name in SCHEMAS}

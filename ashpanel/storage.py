@@ -106,6 +106,7 @@ class SnapshotTable:
         return rows[0] if rows else None
 
     def latest_version(self) -> int | None:
+        """Version of the newest commit, or None before the first."""
         row = self._latest_commit()
         return None if row is None else int(row["version"])
 
@@ -143,6 +144,7 @@ class BatchLog:
         self.log_path = f"{self.location}/_commits"
 
     def append(self, df: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows to a fresh folder, then commit it for ``batch_id``."""
         folder = f"batch={batch_id:012d}-{uuid.uuid4().hex[:10]}"
         df.write.mode("errorifexists").parquet(f"{self.location}/{folder}")
         entry = self.spark.createDataFrame(
@@ -151,6 +153,7 @@ class BatchLog:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def read(self, schema: str | None = None) -> DataFrame | None:
+        """All committed batches, the last attempt of each; None before the first."""
         try:
             log = self.spark.read.parquet(self.log_path)
         except AnalysisException:
@@ -192,6 +195,7 @@ class PartitionedSnapshotTable:
         return [r["folder"] for r in latest.select(F.col("c.folder").alias("folder")).collect()]
 
     def read(self, values: list[str] | None = None) -> DataFrame | None:
+        """The newest committed rows of the given partition values (default all)."""
         folders = self._live(values)
         if not folders:
             return None
