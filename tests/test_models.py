@@ -166,3 +166,81 @@ def test_model_queries_obey_their_laws(spark, small_dir):
     assert {r.kind for r in holdout} == {"coefficient", "metric"} and len(holdout) == 12
     perm = models.permutation_importance(spark, small_dir).collect()
     assert sorted(r.feature for r in perm) == sorted(FEATURES) and all(r.repeats == 5 for r in perm)
+
+
+def _numpy_rows(spark, data_dir):
+    rows = models.model_rows(spark, data_dir).select("Area_Code", "Year", "features", "label", "split").collect()
+    X = np.array([[1.0, *r.features] for r in rows])
+    y = np.array([r.label for r in rows])
+    return rows, X, y
+
+
+def _errors(y, p):
+    r = y - p
+    sst = ((y - y.mean()) ** 2).sum()
+    return np.abs(r).mean(), np.sqrt((r**2).mean()), (1 - (r**2).sum() / sst) if sst > 0 else None
+
+
+def test_linear_errors_and_holdout_match_numpy(spark, small_dir):
+    rows, X, y = _numpy_rows(spark, small_dir)
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    mae, rmse, r2 = _errors(y, X @ beta)
+    summary = models.linear_summary(spark, small_dir).first()
+    assert summary.n_rows == len(y)
+    assert math.isclose(summary.mae, mae, rel_tol=1e-6) and math.isclose(summary.rmse, rmse, rel_tol=1e-6)
+    assert math.isclose(summary.r2, r2, rel_tol=1e-6)
+
+    train = np.array([r.split == "train" for r in rows])
+    bt, *_ = np.linalg.lstsq(X[train], y[train], rcond=None)
+    holdout = {(r.kind, r.name): r for r in models.linear_holdout(spark, small_dir).collect()}
+    if np.linalg.matrix_rank(X[train]) == X.shape[1]:
+        for i, term in enumerate(["intercept", *FEATURES]):
+            assert math.isclose(holdout[("coefficient", term)].value, bt[i], rel_tol=1e-5, abs_tol=1e-6)
+        t_mae, t_rmse, t_r2 = _errors(y[~train], X[~train] @ bt)
+        assert math.isclose(holdout[("metric", "mae")].value, t_mae, rel_tol=1e-5)
+        assert math.isclose(holdout[("metric", "rmse")].value, t_rmse, rel_tol=1e-5)
+        preds = {(r.Area_Code, r.Year): r.prediction for r in models.linear_holdout_predictions(spark, small_dir).collect()}
+        expected = {(r.Area_Code, r.Year): float(x @ bt) for r, x in zip(rows, X) if r.split == "test"}
+        assert preds.keys() == expected.keys()
+        assert all(math.isclose(preds[k], expected[k], rel_tol=1e-6, abs_tol=1e-6) for k in preds)
+    assert holdout[("metric", "rmse")].n_train == int(train.sum()) and holdout[("metric", "rmse")].n_test == int((~train).sum())
+
+
+def test_region_metrics_and_prediction_summary_match_pandas(spark, small_dir):
+    import pandas as pd
+
+    preds = models.linear_predictions(spark, small_dir).toPandas()
+    areas = spark.read.parquet(f"{small_dir}/areas.parquet").select("area_code", "region_code").toPandas()
+    df = preds.merge(areas, left_on="Area_Code", right_on="area_code", how="left")
+    df["label"] = df["Total_Number_of_Deaths"].astype(float)
+    got = {r.region_code: r for r in models.model_metrics_by_region(spark, small_dir).collect()}
+    for region, g in df.groupby(df["region_code"].fillna("<none>")):
+        key = None if region == "<none>" else region
+        mae, rmse, r2 = _errors(g["label"].to_numpy(), g["prediction"].to_numpy())
+        assert got[key].n_rows == len(g)
+        assert math.isclose(got[key].rmse, rmse, rel_tol=1e-6) and math.isclose(got[key].mae, mae, rel_tol=1e-6)
+        assert math.isclose(got[key].mean_residual, (g["label"] - g["prediction"]).mean(), rel_tol=1e-6, abs_tol=1e-6)
+    summary = {r.column_name: r for r in models.prediction_summary(spark, small_dir).collect()}
+    assert math.isclose(summary["prediction"].mean, summary["Total_Number_of_Deaths"].mean, rel_tol=1e-6)
+    assert summary["prediction"]["count"] == len(preds)
+    assert math.isclose(summary["Total_Number_of_Deaths"].stddev, pd.Series(df["label"]).std(), rel_tol=1e-9)
+
+
+def test_tree_holdout_matches_its_split_applied_by_hand(spark, small_dir):
+    rows = models.model_rows(spark, small_dir)
+    feature, threshold = root_split(fit_tree(rows.filter("split = 'train'")), FEATURES)
+    data = rows.select("features", "label", "split").collect()
+    train = [(r.features, r.label) for r in data if r.split == "train"]
+    test = [(r.features, r.label) for r in data if r.split == "test"]
+    if feature is None:
+        mean = np.mean([t for _, t in train])
+        predict = lambda f: mean  # a single leaf predicts the train mean
+    else:
+        j = FEATURES.index(feature)
+        left = np.mean([t for f, t in train if f[j] <= threshold])
+        right = np.mean([t for f, t in train if f[j] > threshold])
+        predict = lambda f: left if f[j] <= threshold else right
+    rmse = math.sqrt(np.mean([(t - predict(f)) ** 2 for f, t in test]))
+    got = models.tree_holdout(spark, small_dir).first()
+    assert math.isclose(got.rmse, rmse, rel_tol=1e-9)
+    assert (got.n_train, got.n_test) == (len(train), len(test))
