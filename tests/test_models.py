@@ -244,3 +244,30 @@ def test_tree_holdout_matches_its_split_applied_by_hand(spark, small_dir):
     got = models.tree_holdout(spark, small_dir).first()
     assert math.isclose(got.rmse, rmse, rel_tol=1e-9)
     assert (got.n_train, got.n_test) == (len(train), len(test))
+
+
+def test_region_fits_on_model_rows_match_numpy(spark, small_dir):
+    areas = dict(spark.read.parquet(f"{small_dir}/areas.parquet").select("area_code", "region_code").collect())
+    rows, X, y = _numpy_rows(spark, small_dir)
+    regions = np.array([areas.get(r.Area_Code) for r in rows], dtype=object)
+    got = {}
+    for r in models.linear_fit_by_region(spark, small_dir).collect():
+        got.setdefault(r.region_code, {})[r.term] = (r.coefficient, r.n_rows)
+    for region in {g for g in regions if g is not None}:
+        mask = regions == region
+        Xr, yr = X[mask], y[mask]
+        dependent = mask.sum() < X.shape[1] or np.linalg.matrix_rank((Xr - Xr.mean(0))[:, 1:], tol=1e-9) < X.shape[1] - 1
+        if dependent:
+            continue
+        beta, *_ = np.linalg.lstsq(Xr, yr, rcond=None)
+        assert region in got
+        for i, term in enumerate(["intercept", *FEATURES]):
+            assert math.isclose(got[region][term][0], beta[i], rel_tol=1e-5, abs_tol=1e-6)
+            assert got[region][term][1] == int(mask.sum())
+
+
+def test_boosted_importance_laws(spark, small_dir):
+    imp = {r.feature: r.importance for r in models.gbt_importance(spark, small_dir).collect()}
+    assert sorted(imp) == sorted(FEATURES)
+    assert all(v >= 0 for v in imp.values())
+    assert math.isclose(sum(imp.values()), 1.0) or sum(imp.values()) == 0
