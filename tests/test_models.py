@@ -271,3 +271,23 @@ def test_boosted_importance_laws(spark, small_dir):
     assert sorted(imp) == sorted(FEATURES)
     assert all(v >= 0 for v in imp.values())
     assert math.isclose(sum(imp.values()), 1.0) or sum(imp.values()) == 0
+
+
+def test_prediction_series_is_the_long_form_of_the_predictions(spark, small_dir):
+    preds = {(r.Area_Code, r.Year): r for r in models.linear_predictions(spark, small_dir).collect()}
+    series = models.prediction_feature_series(spark, small_dir).collect()
+    assert len(series) == 3 * len(preds)
+    for r in series:
+        row = preds[(r.Area_Code, r.Year)]
+        assert r.feature in models.PREDICTION_FEATURES
+        assert r.feature_value == row[r.feature]
+        assert math.isclose(r.prediction, row.prediction, rel_tol=1e-9)
+
+
+def test_boosted_holdout_reports_three_metrics_over_the_whole_split(spark, small_dir):
+    out = {r.metric: r for r in models.gbt_holdout(spark, small_dir).collect()}
+    assert set(out) == {"rmse", "mae", "r2"}
+    n = models.model_rows(spark, small_dir).count()
+    assert all(r.n_train + r.n_test == n for r in out.values())
+    assert out["rmse"].value >= out["mae"].value >= 0
+    assert out["r2"].value is None or out["r2"].value <= 1
