@@ -22,7 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 
 def work_root(spark: SparkSession) -> str:
@@ -33,7 +33,14 @@ def work_root(spark: SparkSession) -> str:
     job finds its earlier state.  The checkpoint folder is set only when the
     session has none (Spark adds a unique subfolder each time it is set).
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkException:
+        # a Spark Connect session has no SparkContext: the server's setting is used
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set on the Spark Connect server") from None
+        return configured.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
         if configured is None:
