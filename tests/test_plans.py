@@ -57,3 +57,8 @@ def test_windows_always_have_a_partition_key(spark, small_dir):
         models.train_test_split(spark, small_dir),
     ):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_flagship_panel_hash_aggregates_throughout(spark, small_dir):
+    plan = _plan(panel.build_panel(spark, small_dir))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
