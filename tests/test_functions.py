@@ -77,3 +77,11 @@ def test_strict_int_stays_in_codegen(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_is_missing_for_numbers(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(1.0, 1), (float("nan"), None), (None, 2)], "d double, i int")
+    got = df.select(is_missing("d", T.DoubleType()).alias("d"), is_missing("i", T.IntegerType()).alias("i")).collect()
+    assert [(r.d, r.i) for r in got] == [(False, False), (True, True), (True, False)]
