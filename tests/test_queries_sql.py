@@ -147,3 +147,24 @@ def test_approx_quartiles_are_actual_totals_near_their_ranks(spark, small_dir):
         for q, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+ODD_SENSITIVE = [
+    "ingest_death_records",
+    "value_parse_audit",
+    "sex_spelling_audit",
+    "revision_history",
+    "duplicate_record_report",
+    "orphan_records",
+    "null_counts",
+    "missing_sex_count",
+    "sex_widened_deaths",
+    "current_indicator_readings",
+]
+
+
+@pytest.mark.parametrize("name", ODD_SENSITIVE)
+def test_dirty_data_queries_match_sql_on_odd_tables(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    job, sql = CASES[name]
+    assert rows_of(job(spark, odd)) == duck_rows(odd, sql)
