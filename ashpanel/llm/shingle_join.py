@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,6 +26,8 @@ from ashpanel.storage import table_location, write_run_table
 
 GROUPS = 128
 """Coordinates of a set's point."""
+BLOCK_SHINGLES = 200_000
+"""Shingles of the sets that one task compares with each other, or with as many others."""
 SPARE_SLICES = 0.5
 """Slices beyond the r + 1 that are looked up, as a share of r: more make the fullest ones fuller."""
 
@@ -53,9 +55,6 @@ class Likeness:
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return self.whole * shared >= self.part * (len(a) + len(b) - shared)
 
-    def may_link(self, size_a: Column, size_b: Column, overlap: Column) -> Column:
-        return self.whole * overlap >= self.part * (size_a + size_b - overlap)
-
     def bands(self, size: int) -> list[tuple[int, int]]:
         """The size bands a set is looked up in, each with r, the most shingles that linked sets differ in.
 
@@ -126,19 +125,71 @@ def look_ups(documents: DataFrame, like: Likeness) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs (a, b) of sets whose texts are similar enough, by their true shingles."""
-    sides = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-    sides = sides.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+    """The pairs (a, b) of sets that are similar enough: first by their points, then by their true shingles."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(*(F.col(c).alias(f"{side}_{c}") for c in texts.columns)), F.col(side) == F.col(f"{side}_set_id"))
+    overlap = F.aggregate(F.zip_with("a_point", "b_point", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    close = like.whole * overlap >= like.part * (F.col("a_size") + F.col("b_size") - overlap)
 
     def checked(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
-                left, right = (like.shingles(part.column(c).to_pylist()) for c in ("text_a", "text_b"))
+                left, right = (like.shingles(part.column(c).to_pylist()) for c in ("a_text", "b_text"))
                 keep = [like.linked(x, y) for x, y in zip(left, right, strict=True)]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(checked, "a long, b long")
+    return pairs.where(close).select("a", "b", "a_text", "b_text").mapInArrow(checked, "a long, b long")
+
+
+def links_in_block(block: pa.Table, like: Likeness) -> pa.Table:
+    """Links between sets of one block that have different roots (and, with two parts, are in different parts)."""
+    ids, root, part, size = (block.column(c).to_numpy() for c in ("set_id", "root", "part", "size"))
+    point = np.stack(block.column("point").to_numpy())
+    wanted = np.triu(root[:, None] != root[None, :], 1)
+    if part.min() != part.max():
+        wanted &= part[:, None] != part[None, :]
+    both = size[:, None] + size[None, :]
+    overlap = np.zeros(wanted.shape, dtype=np.int64)
+    for coordinate in point.T:
+        overlap += np.minimum(coordinate[:, None], coordinate[None, :])
+    wanted &= like.whole * overlap >= like.part * (both - overlap)
+    rows = np.flatnonzero(wanted.any(axis=0) | wanted.any(axis=1))
+    shared = np.zeros((len(rows), len(rows)), dtype=np.float32)
+    if len(rows):
+        sets = like.shingles([block.column("text")[int(i)].as_py() for i in rows])
+        owner = np.repeat(np.arange(len(rows)), list(map(len, sets)))
+        _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = np.cumsum(count > 1) - 1
+        owner, shingle = owner[count[shingle] > 1], common[shingle[count[shingle] > 1]]
+        order = np.argsort(shingle, kind="stable")
+        owner, shingle = owner[order], shingle[order]
+        for start in range(0, int(common[-1]) + 1, 4096):
+            first, end = np.searchsorted(shingle, [start, start + 4096])
+            holds = np.zeros((len(rows), 4096), dtype=np.float32)
+            holds[owner[first:end], shingle[first:end] - start] = 1
+            shared += holds @ holds.T
+    both = both[np.ix_(rows, rows)]
+    a, b = np.nonzero(wanted[np.ix_(rows, rows)] & (like.whole * shared >= like.part * (both - shared)))
+    return pa.table({"a": ids[rows[a]], "b": ids[rows[b]]})
+
+
+def links_between(apart: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
+    """All links between sets of different components that share a key.
+
+    Sets whose keys have the same centre are compared together, in blocks: a group is cut
+    into parts of about BLOCK_SHINGLES, and each pair of parts is one task's matrix of
+    overlaps.  Only links leave a block.
+    """
+    members = apart.select(F.col("centre.set_id").alias("centre"), "set_id", "root").distinct().join(texts, "set_id")
+    groups = members.groupBy("centre").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"), F.count_distinct("root").alias("roots"))
+    members = members.join(groups.where("roots > 1").drop("roots"), "centre")
+    members = members.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
+    members = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    members = members.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    columns = ["centre", "low", "high", "set_id", "root", "part", "size", "point", "text"]
+    blocks = members.select(columns).groupBy("centre", "low", "high")
+    return blocks.applyInArrow(lambda block: links_in_block(block, like), "a long, b long").distinct()
 
 
 def link_sets(documents: DataFrame, sets: DataFrame, like: Likeness, location: str) -> DataFrame:
@@ -147,11 +198,11 @@ def link_sets(documents: DataFrame, sets: DataFrame, like: Likeness, location: s
     In each round a set is compared with one other: of the sets that are most in touch
     under its keys, the one it shares most keys with.  Such a set is usually the text
     that others were copied from, so a few rounds connect a large group of near copies.
-    When rounds stop paying, the sets that share a key and are still apart are compared
-    in pairs, so what is left out is only links within a connected component.
+    When rounds stop paying, all sets that share a key and are still apart are compared,
+    so what is left out is only links within a connected component.
     """
     by_key = Window.partitionBy("key")
-    keys = look_ups(documents, like).distinct().withColumn("together", F.count("*").over(by_key)).where("together > 1")
+    keys = look_ups(documents, like).repartition("key").distinct().withColumn("together", F.count("*").over(by_key)).where("together > 1")
     keys = write_run_table(keys, f"{location}/keys")
     touch = keys.groupBy("set_id").agg(F.sum("together").alias("touch"))
     keys = write_run_table(keys.join(touch, "set_id").select("key", "set_id", "touch"), f"{location}/keys")
@@ -167,9 +218,9 @@ def link_sets(documents: DataFrame, sets: DataFrame, like: Likeness, location: s
             stars = connected_components(links, f"{location}/stars").withColumnRenamed("node", "set_id")
             roots = keys.join(stars, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         apart = roots.withColumn("lowest", F.min("root").over(by_key)).withColumn("highest", F.max("root").over(by_key))
-        apart = write_run_table(apart.where("lowest < highest").select("key", "set_id", "touch", "root"), f"{location}/apart")
-        centre = F.max(F.struct("touch", "set_id", "root")).over(by_key)
-        common = apart.withColumn("centre", centre).where("root != centre.root")
+        apart = apart.withColumn("centre", F.max(F.struct("touch", "set_id", "root")).over(by_key))
+        apart = write_run_table(apart.where("lowest < highest").select("set_id", "root", "centre"), f"{location}/apart")
+        common = apart.where("root != centre.root")
         common = common.groupBy(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).count()
         if tried is not None:
             common = common.join(tried, ["a", "b"], "left_anti")
@@ -179,19 +230,7 @@ def link_sets(documents: DataFrame, sets: DataFrame, like: Likeness, location: s
         tried = pairs if tried is None else tried.unionByName(pairs)
         if 10 * found.count() <= pairs.count():
             break
-    return links.unionByName(write_run_table(verified(_close_pairs(apart, texts, like), texts, like), f"{location}/links"))
-
-
-def _close_pairs(apart: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs of sets of different components that share a key and whose points allow a link."""
-    a, b = apart.alias("a"), apart.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root")))
-    pairs = pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    for side in ("a", "b"):
-        point = texts.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("point").alias(f"point_{side}"))
-        pairs = pairs.join(point, side)
-    overlap = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    return pairs.where(like.may_link(F.col("size_a"), F.col("size_b"), overlap)).select("a", "b")
+    return links.unionByName(write_run_table(links_between(apart, texts, like), f"{location}/links"))
 
 
 def near_duplicates(documents: DataFrame, location: str, like: Likeness | None = None) -> DataFrame:

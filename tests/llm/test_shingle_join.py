@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ashpanel.llm import shingle_join
 from ashpanel.llm.components import connected_components
 from ashpanel.llm.shingle_join import Likeness, near_duplicates
 
@@ -57,6 +58,14 @@ def test_no_link_is_lost(spark, scratch, like):
     assert found == plain_components(texts, *like)
 
 
+def test_links_across_parts_of_a_group(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 300)
+    texts = made_texts(3)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame, scratch, Likeness(4, 85, 100)).collect()}
+    assert found == plain_components(texts, 4, 85, 100)
+
+
 def test_repeated_rows_and_empty_table(spark, scratch):
     frame = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f")], "doc_id long, text string")
     found = [tuple(r) for r in near_duplicates(frame, scratch).orderBy("doc_id").collect()]
