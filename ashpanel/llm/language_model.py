@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ashpanel.llm.recurrent import RecurrentModel
-from ashpanel.llm.text import WordBlock, text_blocks
+from ashpanel.llm.text import LOWER, WordBlock, text_blocks
 from ashpanel.storage import table_location, write_run_table
 
 CLASSES = 64
@@ -47,7 +47,7 @@ def _group_words(rows: DataFrame) -> DataFrame:
     def listed(batches):
         part, found = None, []
         for batch, texts in text_blocks(batches):
-            block = WordBlock(texts, lower=True)
+            block = WordBlock(texts, LOWER)
             parts, trains = batch.column("part").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
             owner, hashes, endings = block.word_text(), block.hashes(), word_endings(block)
             for now in np.unique(parts):
@@ -90,7 +90,7 @@ class LanguageModel:
         """Columns of SCORES; ``word`` (sorted hashes) and ``count`` give the training counts."""
         classes, columns = [], []
         for _, some in text_blocks(pa.table({"text": texts}).to_batches()):
-            block = WordBlock(some, lower=True)
+            block = WordBlock(some, LOWER)
             hashes, owner = block.hashes(), block.word_text()
             seen = np.zeros(len(hashes))
             if len(word):
@@ -133,7 +133,7 @@ def score_texts(documents: DataFrame, location: str) -> DataFrame:
     model = LanguageModel([tuple(e) for e in endings], rows.where("train").count())
     sample = rows.where("train").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).select("text").collect()
     texts = [" ".join(r["text"].split()[:SAMPLE_WORDS]) for r in sample]
-    model.network.train(model.classes(WordBlock(texts, lower=True)) if texts else [])
+    model.network.train(model.classes(WordBlock(texts, LOWER)) if texts else [])
 
     shared = documents.sparkSession.sparkContext.broadcast(model)
     key = documents.schema["doc_id"].dataType.simpleString()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ashpanel.llm.components import connected_components
-from ashpanel.llm.text import WordBlock, mix, ngram_hashes, text_blocks
+from ashpanel.llm.text import LOWER, WordBlock, mix, ngram_hashes, text_blocks
 from ashpanel.storage import table_location, write_run_table
 
 GROUPS = 128
@@ -40,7 +40,7 @@ class Likeness:
 
     def shingles(self, texts: list[str]) -> list[np.ndarray]:
         """Sorted distinct shingle hashes of each text; a shorter text is one shingle as a whole."""
-        block = WordBlock(texts, lower=True)
+        block = WordBlock(texts, LOWER)
         hashes = block.hashes()
         runs = ngram_hashes(hashes, self.words)
         found = []

@@ -17,8 +17,13 @@ BLOCK_CHARS = 1_000_000
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_AS_IS = np.arange(256, dtype=np.uint8)
+LOWER = _AS_IS.copy()
+"""Byte table: A-Z to a-z."""
+LOWER[65:91] += 32
+PLAIN = LOWER.copy()
+"""Byte table: also ASCII punctuation to spaces, so words have letters and digits only."""
+PLAIN[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUE = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(0xA5A5A5A5)
 
@@ -45,13 +50,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class WordBlock:
-    """The words of some texts: where each starts and ends in the buffer, its text, and its 64-bit hash."""
+    """The words of some texts: where each starts and ends in the buffer, its text, and its 64-bit hash.
 
-    def __init__(self, texts: list[str], lower: bool = False):
+    ``table`` gives for each byte the one to read it as.
+    """
+
+    def __init__(self, texts: list[str], table: np.ndarray = _AS_IS):
         encoded = [t.encode("utf-8", "replace") for t in texts]
-        self.bytes = np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n", dtype=np.uint8)
-        if lower:
-            self.bytes = _LOWER[self.bytes]
+        self.bytes = table[np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n", dtype=np.uint8)]
         lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         self.text_start = 1 + np.concatenate([[0], np.cumsum(lengths + 1)])
         white = _WHITE[self.bytes]
