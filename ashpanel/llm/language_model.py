@@ -131,7 +131,10 @@ def score_texts(documents: DataFrame, location: str) -> DataFrame:
     words = write_run_table(words.where("count > 0").drop("n"), f"{location}/words")
     endings = words.where("first").groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
     model = LanguageModel([tuple(e) for e in endings], rows.where("train").count())
-    sample = rows.where("train").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).select("text").collect()
+    # only about twice the sample passes the hash bound, however many documents there are
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11)
+    bound = int(2**53 * min(1, 2 * SAMPLE_DOCUMENTS / max(1, model.documents)))
+    sample = rows.where("train").where(place < bound).orderBy(place, "doc_id", "text").limit(SAMPLE_DOCUMENTS).select("text").collect()
     texts = [" ".join(r["text"].split()[:SAMPLE_WORDS]) for r in sample]
     model.network.train(model.classes(WordBlock(texts, LOWER)) if texts else [])
 
