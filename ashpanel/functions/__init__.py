@@ -9,6 +9,7 @@ from ashpanel.functions.parsing import (
     row_total,
     strict_int,
     to_int,
+    trimmed,
 )
 from ashpanel.functions.patterns import contains, matches
 from ashpanel.functions.hashing import split_fraction, split_label
@@ -26,4 +27,5 @@ __all__ = [
     "split_label",
     "strict_int",
     "to_int",
+    "trimmed",
 ]

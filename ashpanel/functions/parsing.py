@@ -30,17 +30,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _trimmed(c: Column | str) -> Column:
-    return F.trim(_col(c))
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def trimmed(c: Column | str) -> Column:
+    """The text without white space at its ends: spaces, tabs and line ends."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c: Column | str, pattern: str = DECIMAL_PATTERN) -> Column:
-    """True when the text, trimmed of spaces, is a decimal number; false for null."""
-    return F.coalesce(_trimmed(c).rlike(pattern), F.lit(False))
+    """True when the text, trimmed of white space, is a decimal number; false for null."""
+    return F.coalesce(trimmed(c).rlike(pattern), F.lit(False))
 
 
 def _integer_part(c: Column | str, pattern: str) -> Column:
-    t = _trimmed(c)
+    t = trimmed(c)
     return F.when(t.rlike(pattern), F.regexp_extract(t, _INTEGER_PART, 1))
 
 
@@ -65,7 +69,7 @@ def to_int(c: Column | str) -> Column:
     Unlike ``strict_int`` this also accepts the forms Spark reads as numbers
     (``'1e3'``, ``'1d'``); it is the general-purpose cast for untyped columns.
     """
-    t = _trimmed(c)
+    t = trimmed(c)
     return F.coalesce(t.try_cast("int"), t.try_cast("double").try_cast("int"))
 
 

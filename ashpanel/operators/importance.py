@@ -7,24 +7,36 @@ residual), so the fall in R^2 needs only the sums ``sum(r d)`` and
 ``sum(d^2)`` per feature and repeat: one aggregation, no re-scoring of
 expanded rows.
 
-The permutation: rows are spread over hash buckets of bounded size; inside a
-bucket each repeat orders rows by its own hash of the row key and hands
-every row the feature values of the next row (the last takes the first's).
-That is a random permutation within each bucket; buckets are random samples
-of the rows, so the permuted values are independent of the row.  Bucketing
-keeps every window task bounded however large the table grows, and all
-repeats share the one shuffle into buckets.
+The permutation: all rows are numbered once in the order of a hash of their
+key.  Each repeat gives every row the feature values of the row a seeded,
+non-zero number of places further on (counting on from the start at the end),
+so each value is used exactly once.  It is the same at any number of rows, and
+no task holds more than a part of them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 100_000
+from ashpanel.operators.ranking import global_position
+
+
+def with_partners(rows: DataFrame, keys: Sequence[str], values: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Each row once per repeat (``_repeat``) beside another row's ``values``, named ``other_<value>``.
+
+    Within a repeat every row's values go to exactly one row.  A single row keeps its own.
+    """
+    order = [F.xxhash64(F.lit(seed), *keys), *[F.col(k) for k in keys]]
+    placed = global_position(rows, order, "_place")
+    n = F.lit(max(1, placed.count()))
+    shift = F.when(n > 1, F.pmod(F.xxhash64(F.lit(seed), F.col("_repeat")), n - 1) + 1).otherwise(F.lit(0))
+    repeated = placed.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    repeated = repeated.withColumn("_partner", (F.col("_place") - 1 + shift) % n + 1)
+    others = placed.select(F.col("_place").alias("_partner"), *[F.col(v).alias(f"other_{v}") for v in values])
+    return repeated.join(others, "_partner").drop("_place", "_partner")
 
 
 def permutation_importance(
@@ -35,7 +47,6 @@ def permutation_importance(
     terms: Sequence[tuple[str, float]],
     repeats: int = 5,
     seed: int = 1,
-    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Mean and population stddev over ``repeats`` of the drop in R^2 per feature.
 
@@ -53,38 +64,18 @@ def permutation_importance(
         F.col(label).alias("_y"),
         (F.col(label) - prediction).alias("_r"),
     )
-    n = base.count()
-    buckets = max(1, math.ceil(n / bucket_rows))
-    key_cols = [F.col(k) for k in keys]
-    base = base.withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.lit(-1), *key_cols), F.lit(buckets)))
-
-    cols = [F.col("_y"), F.col("_r")]
-    for rep in range(1, repeats + 1):
-        order = F.xxhash64(F.lit(seed), F.lit(rep), *key_cols)
-        w = Window.partitionBy("_b").orderBy(order)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        for i in range(len(names)):
-            x = F.col(f"x{i}")
-            partner = F.coalesce(F.lead(x).over(w), F.first(x).over(whole))
-            cols.append((partner - x).alias(f"d{rep}_{i}"))
-    shifted = base.select(*cols)
-
-    aggs = [F.count(F.lit(1)).alias("_n"), F.var_pop("_y").alias("_vy")]
-    for rep in range(1, repeats + 1):
-        for i in range(len(names)):
-            d = F.col(f"d{rep}_{i}")
-            aggs.append(F.sum(F.col("_r") * d).alias(f"rd{rep}_{i}"))
-            aggs.append(F.sum(d * d).alias(f"dd{rep}_{i}"))
-    sums = shifted.agg(*aggs)
-
-    sst = F.col("_n") * F.col("_vy")
+    inputs = [f"x{i}" for i in range(len(names))]
+    paired = with_partners(base, keys, inputs, repeats, seed)
+    aggs = [(F.count(F.lit(1)) * F.var_pop("_y")).alias("sst")]
+    for x in inputs:
+        d = F.col(f"other_{x}") - F.col(x)
+        aggs += [F.sum(F.col("_r") * d).alias(f"rd_{x}"), F.sum(d * d).alias(f"dd_{x}")]
+    sums = paired.groupBy("_repeat").agg(*aggs)
     drops = []
-    for rep in range(1, repeats + 1):
-        for i, name in enumerate(names):
-            b = F.lit(coef[name])
-            gain = b * b * F.col(f"dd{rep}_{i}") - F.lit(2.0) * b * F.col(f"rd{rep}_{i}")
-            drop = F.when(sst > 0, gain / sst)
-            drops.append(F.struct(F.lit(name).alias("feature"), F.lit(rep).alias("repeat"), drop.alias("drop")))
+    for x, name in zip(inputs, names, strict=True):
+        b = F.lit(coef[name])
+        gain = b * b * F.col(f"dd_{x}") - F.lit(2.0) * b * F.col(f"rd_{x}")
+        drops.append(F.struct(F.lit(name).alias("feature"), F.when(F.col("sst") > 0, gain / F.col("sst")).alias("drop")))
     per_repeat = sums.select(F.inline(F.array(*drops)))
     return per_repeat.groupBy("feature").agg(
         F.avg("drop").alias("mean_drop"),

@@ -34,18 +34,22 @@ def pair_count(y: Column | str, x: Column | str) -> Column:
     return F.regr_count(y, x)
 
 
-def _pair_correlations(cells: Column, keys: Sequence[str], df: DataFrame) -> DataFrame:
+def _pair_correlations(cells: Column, keys: Sequence[str], wanted: list[tuple], df: DataFrame) -> DataFrame:
     """Explode one (keys..., x, y) struct per pair and aggregate per pair.
 
+    Every pair of ``wanted`` has a row, also when ``df`` has none.
+
     Grouping by the pair keeps the aggregate narrow (four accumulators),
     so generated code stays small however many pairs there are, and partial
     aggregation leaves one row per pair per partition before the shuffle.
     """
     long = df.select(F.inline(cells))
-    return long.groupBy(*keys).agg(
+    found = long.groupBy(*keys).agg(
         pair_count("y", "x").alias("pairs"),
         pearson("y", "x").alias("correlation"),
     )
+    names = df.sparkSession.createDataFrame(wanted, ", ".join(f"{k} string" for k in keys))
+    return names.join(found, list(keys), "left").select(*keys, F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "correlation")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,7 +71,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             for a, b in pairs
         ]
     )
-    return _pair_correlations(cells, ["column_a", "column_b"], df)
+    return _pair_correlations(cells, ["column_a", "column_b"], pairs, df)
 
 
 def target_correlations(df: DataFrame, target: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -84,7 +88,7 @@ def target_correlations(df: DataFrame, target: str, columns: Sequence[str] | Non
             for c in columns
         ]
     )
-    return _pair_correlations(cells, ["column_name"], df).select("column_name", "correlation", "pairs")
+    return _pair_correlations(cells, ["column_name"], [(c,) for c in columns], df).select("column_name", "correlation", "pairs")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str], cast: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def latest_per_key(
     if all(_packable(df, order, c) for c in fields):
         # every field is fixed-width: one max_by per field over a packed order
         # keeps the aggregation buffer fixed-width, so Spark hash-aggregates
-        source = source.withColumn("_order", packed_order(*order))
+        source = source.withColumn("_order", packed_order(*order, zoned=_zoned(df, order)))
         aggs = [F.max_by(F.col(c), F.col("_order")).alias(c) for c in fields]
         out = source.groupBy(*keys).agg(*aggs, *extra_aggs)
         return out.select(*keys, *fields, *extra)
@@ -82,20 +82,29 @@ _FIXED_WIDTH = (
 )
 
 
-def packed_order(ts: str, ident: str) -> Column:
+def packed_order(ts: str, ident: str, zoned: bool = False) -> Column:
     """One decimal(38,0) that sorts exactly like the pair (ts, ident).
 
     Aggregating ``max_by(value, packed_order(...))`` keeps a fixed-width
     buffer, so Spark can use hash aggregation (with map-side combine) where
-    ``max(struct(ts, ident, value))`` would need a sort-based one.
+    ``max(struct(ts, ident, value))`` would need a sort-based one.  ``zoned``
+    tells that ``ts`` is an instant (TIMESTAMP) rather than a wall-clock time
+    (TIMESTAMP_NTZ); neither reading depends on the session time zone.
     """
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
+    if zoned:
+        seconds = F.col(ts).cast("decimal(20, 6)")
+    else:
+        seconds = (F.col(ts) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("interval second").cast("decimal(18, 6)")
+    micros = (seconds * F.lit(1_000_000)).cast("long")
     high = (micros + F.lit(MICROS_OFFSET)).cast(_KEY_TYPE) * F.lit(Decimal(ID_SPAN)).cast(_KEY_TYPE)
     low = F.col(ident).cast(_KEY_TYPE) + F.lit(Decimal(ID_OFFSET)).cast(_KEY_TYPE)
     return (high + low).cast(_KEY_TYPE)
 
 
+def _zoned(df: DataFrame, order: Sequence[str]) -> bool:
+    return isinstance(df.schema[order[0]].dataType, T.TimestampType)
+
+
 def _packable(df: DataFrame, order: Sequence[str], value: str) -> bool:
     types = {f.name: f.dataType for f in df.schema.fields}
     return (
@@ -130,7 +139,7 @@ def latest_pivot(
     """
     keys = list(keys)
     packed = _packable(df, order, value)
-    source = df.withColumn("_order", packed_order(*order)) if packed else df
+    source = df.withColumn("_order", packed_order(*order, zoned=_zoned(df, order))) if packed else df
     aggs = []
     wanted = F.lit(False)
     for cat, name in names.items():

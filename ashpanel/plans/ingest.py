@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ashpanel.functions import trimmed
 from ashpanel.plans.panel import ATTRIBUTABLE, FEMALE, INDICATOR_NAMES, MALE, OBSERVED, PROPORTION
 from ashpanel.sources import load
 from ashpanel.sources.tables import INDICATOR_COLUMNS
@@ -44,7 +45,7 @@ def validate_records(records: DataFrame) -> DataFrame:
     """One row per record id with its parsed value and a failure ``reason`` (null if valid)."""
     # copies share an id and are identical, so a hash distinct keeps one per id
     rows = records.distinct()
-    text = F.trim(F.col("value"))
+    text = trimmed("value")
     number = F.when(text.rlike(FIGURE_PATTERN), text.try_cast("double"))
     reason = (
         F.when(F.col("sex").isNotNull() & ~F.col("sex").isin(MALE, FEMALE), F.lit("bad_sex"))
@@ -56,18 +57,20 @@ def validate_records(records: DataFrame) -> DataFrame:
     return rows.withColumn("parsed_value", number).withColumn("reason", reason)
 
 
-def _write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_cols: list) -> DataFrame:
+def write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_cols: list) -> DataFrame:
     """Write clean and quarantined rows as two tables in one job; return the clean one."""
     run = f"{location}/run={run_id()}"
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     names = list(dict.fromkeys([c for c in clean_cols] + [c for c in quarantine_cols]))
-    df.select(*names, outcome.alias("outcome")).write.mode("errorifexists").partitionBy("outcome").parquet(run)
-    return df.sparkSession.read.parquet(f"{run}/outcome=clean").select(*clean_cols)
+    marked = df.select(*names, outcome.alias("outcome"))
+    marked.write.mode("errorifexists").partitionBy("outcome").parquet(run)
+    # with its schema declared, a run without a clean row reads as an empty table
+    return df.sparkSession.read.schema(marked.schema).parquet(run).where("outcome = 'clean'").select(*clean_cols)
 
 
 def ingest_death_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every delivered record; write clean and quarantine tables; return the clean one."""
-    records = load(spark, data_dir, "death_records")
+    records = load(spark, data_dir, "death_records").select(*CLEAN_RECORD_COLUMNS)
     checked = validate_records(records).withColumnsRenamed(
         {src: dst for src, dst in CLEAN_RECORD_COLUMNS.items() if src != "value"}
     )
@@ -75,7 +78,7 @@ def ingest_death_records(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_cols = list(CLEAN_RECORD_COLUMNS.values())
     quarantine_cols = ["record_id", "raw_value", "reason", "batch_id", "loaded_at"]
     location = table_location(spark, "ingest_death_records", data_dir)
-    return _write_outcomes(checked, location, clean_cols, quarantine_cols)
+    return write_outcomes(checked, location, clean_cols, quarantine_cols)
 
 
 UPLOAD_COLUMNS = ["Year", *[INDICATOR_NAMES[c] for c in INDICATOR_COLUMNS]]
@@ -84,11 +87,14 @@ UPLOAD_COLUMNS = ["Year", *[INDICATOR_NAMES[c] for c in INDICATOR_COLUMNS]]
 def ingest_indicator_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse uploaded indicator files into typed yearly rows; quarantine bad lines."""
     lines = load(spark, data_dir, "indicator_uploads")
+    return ingest_upload_lines(lines, table_location(spark, "ingest_indicator_uploads", data_dir))
+
+
+def ingest_upload_lines(lines: DataFrame, location: str) -> DataFrame:
+    """Type the lines of whole files into clean and quarantine tables; return the clean one."""
     parsed = parse_typed_lines(lines, UPLOAD_COLUMNS).withColumnRenamed("line", "text")
     clean_cols = ["upload_id", "line_no", "area_code", "received_at", *UPLOAD_COLUMNS]
-    quarantine_cols = ["upload_id", "line_no", "text", "reason"]
-    location = table_location(spark, "ingest_indicator_uploads", data_dir)
-    return _write_outcomes(parsed, location, clean_cols, quarantine_cols)
+    return write_outcomes(parsed, location, clean_cols, ["upload_id", "line_no", "text", "reason"])
 
 
 def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

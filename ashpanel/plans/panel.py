@@ -181,13 +181,15 @@ def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("area_code", "year").alias("current_readings"),
     )
     panel = panel_from(records, readings)
-    panel_counts = panel.agg(F.count(F.lit(1)).alias("panel"))
-    complete_counts = panel.na.drop("any").agg(F.count(F.lit(1)).alias("panel_complete"))
+    complete = F.lit(True)
+    for c in panel.columns:
+        complete = complete & F.col(c).isNotNull()
+    panel_counts = panel.agg(F.count(F.lit(1)).alias("panel"), F.count_if(complete).alias("panel_complete"))
 
     def stages(df: DataFrame) -> DataFrame:
         return df.unpivot([], df.columns, "stage", "rows")
 
-    parts = [stages(raw), stages(staged), stages(reading_counts), stages(panel_counts), stages(complete_counts)]
+    parts = [stages(raw), stages(staged), stages(reading_counts), stages(panel_counts)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -76,18 +76,24 @@ def deaths_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_rank_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank of each area's total within its region and year (ties share the smallest rank)."""
-    panel = _with_region(spark, data_dir, "inner")
+    """Rank of each area's total within its region and year (ties share the smallest rank).
+
+    The distinct totals are ranked, not the areas, and the rank is joined back, so a
+    large region's areas are never sorted in one task.
+    """
+    panel = _with_region(spark, data_dir, "inner").select("region_code", "Year", "Area_Code", TOTAL_DEATHS)
     group = Window.partitionBy("region_code", "Year")
-    ordered = group.orderBy(F.col(TOTAL_DEATHS).desc_nulls_last())
-    return panel.select(
-        "region_code",
-        "Year",
-        "Area_Code",
-        TOTAL_DEATHS,
-        F.when(F.col(TOTAL_DEATHS).isNotNull(), F.rank().over(ordered)).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(group).alias("areas_in_group"),
+    above = group.orderBy(F.col("total").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = panel.groupBy("region_code", "Year", F.col(TOTAL_DEATHS).alias("total")).agg(F.count(F.lit(1)).alias("areas"))
+    totals = totals.select(
+        F.col("region_code").alias("r"),
+        F.col("Year").alias("y"),
+        "total",
+        F.when(F.col("total").isNotNull(), F.coalesce(F.sum("areas").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
+        F.sum("areas").over(group).alias("areas_in_group"),
     )
+    same = F.col("region_code").eqNullSafe(F.col("r")) & (F.col("Year") == F.col("y")) & F.col(TOTAL_DEATHS).eqNullSafe(F.col("total"))
+    return panel.join(totals, same).select("region_code", "Year", "Area_Code", TOTAL_DEATHS, "rank", "areas_in_group")
 
 
 def deaths_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

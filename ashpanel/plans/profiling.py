@@ -48,7 +48,7 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
 
     def as_text(name: str, dtype: T.DataType) -> Column:
         if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            return F.date_format(F.col(name), "yyyy-MM-dd HH:mm:ss")
+            return F.substring(F.col(name).cast("string"), 1, 19)
         return F.col(name).cast("string")
 
     cells = []

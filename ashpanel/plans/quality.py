@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ashpanel.functions import is_missing
+from ashpanel.functions import is_missing, trimmed
 from ashpanel.operators.stats import null_counts as null_count_table
 from ashpanel.operators.stats import value_counts
 from ashpanel.plans.panel import ALL_DEATHS, ATTRIBUTABLE, FEMALE, MALE, NATURAL_KEY
@@ -132,7 +132,7 @@ def area_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     areas = load(spark, data_dir, "areas").select("area_code", F.col("area_name").alias("register_name"))
     joined = pairs.join(areas, "area_code", "inner").filter(F.col("area_name") != F.col("register_name"))
-    folded = F.lower(F.trim(F.col("area_name"))) == F.lower(F.trim(F.col("register_name")))
+    folded = F.lower(trimmed("area_name")) == F.lower(trimmed("register_name"))
     return joined.select(
         F.col("area_code").alias("Area_Code"),
         F.col("area_name").alias("delivered_name"),
@@ -173,7 +173,7 @@ def sex_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sex").isNotNull() & ~F.col("sex").isin(MALE, FEMALE)
     )
     return records.groupBy(F.col("sex").alias("Sex")).agg(F.count(F.lit(1)).alias("rows")).select(
-        "Sex", F.lower(F.trim(F.col("Sex"))).alias("folded"), "rows"
+        "Sex", F.lower(trimmed("Sex")).alias("folded"), "rows"
     )
 
 

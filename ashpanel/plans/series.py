@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ashpanel.functions import contains, lenient_long, matches
+from ashpanel.functions import lenient_long
 from ashpanel.operators.reshape import long_form
 from ashpanel.plans.panel import ALL_DEATHS, ATTRIBUTABLE, INDICATOR_NAMES, TOTAL_DEATHS, build_panel, current_readings
 from ashpanel.sources import load
@@ -35,11 +35,11 @@ def segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     included.
     """
     records = load(spark, data_dir, "death_records")
-    chosen = records.filter(contains("metric", ATTRIBUTABLE) & matches("diagnosis_type", ALL_DEATHS))
-    segment = F.when(matches("sex", "Male"), F.lit("Male")).when(matches("sex", "Female"), F.lit("Female"))
+    # plain text tests, which reach the Parquet scan
+    male, female = F.col("sex").startswith("Male"), F.col("sex").startswith("Female")
+    chosen = records.filter(F.col("metric").contains(ATTRIBUTABLE) & F.col("diagnosis_type").startswith(ALL_DEATHS) & (male | female))
     return (
-        chosen.withColumn("segment", segment)
-        .filter(F.col("segment").isNotNull())
+        chosen.withColumn("segment", F.when(male, F.lit("Male")).otherwise(F.lit("Female")))
         .select(
             "segment",
             "record_id",

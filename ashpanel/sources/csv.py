@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MALFORMED = "malformed_line"
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, comment: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    comment: str | None = None,
+    folder_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Read CSV files with a header; empty fields become null.
 
@@ -16,15 +25,26 @@ def read_csv(
     Passing a schema skips that pass.  Header names are kept exactly, spaces
     included (``normalize_names`` in ``operators.columns`` fixes them).  Each
     file's first line is its header; ``comment`` marks lines to skip.
+
+    A line that does not fit the header or the types (too many fields, say)
+    keeps its text in the column ``malformed_line`` and has null in the
+    others, so no value ends up in another column; that column is null for
+    all other lines.  ``folder_columns`` names columns that Spark takes from
+    folder names (``name=value``); malformed lines have them too.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if comment:
         reader = reader.option("comment", comment)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        schema = reader.option("inferSchema", True).csv(path).schema
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    fields = [*schema.fields, T.StructField(MALFORMED, T.StringType())]
+    marked = reader.option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False)
+    lines = marked.schema(T.StructType(fields)).csv(path)
+    whole = F.col(MALFORMED).isNull()
+    kept = {MALFORMED, *folder_columns}
+    return lines.select(*[F.col(f"`{c}`") if c in kept else F.when(whole, F.col(f"`{c}`")).alias(c) for c in lines.columns])
 
 
 def schema_report(df: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ashpanel.functions import trimmed
+
 # A whole number and a decimal number, as field text.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_FIELD_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -96,14 +98,14 @@ def header_names(lines: DataFrame) -> DataFrame:
     """One row per file: ``upload_id`` and ``names``, header fields trimmed, spaces as underscores."""
     return headers(lines).select(
         "upload_id",
-        F.transform("header", lambda h: F.regexp_replace(F.trim(h), " ", "_")).alias("names"),
+        F.transform("header", lambda h: F.regexp_replace(trimmed(h), " ", "_")).alias("names"),
     )
 
 
 def kept_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines that are neither blank after trimming nor '#' comments."""
     body = data_lines(lines)
-    return body.filter((F.trim(F.col("text")) != "") & ~F.col("text").startswith("#"))
+    return body.filter((trimmed("text") != "") & ~F.col("text").startswith("#"))
 
 
 def _position(name: str) -> Column:
@@ -127,11 +129,11 @@ def type_lines(joined: DataFrame, columns: list[str]) -> DataFrame:
     all_ok = F.lit(True)
     for name in columns:
         idx = _position(name)
-        raw = F.trim(F.try_element_at(F.col("fields"), idx))
+        raw = trimmed(F.try_element_at(F.col("fields"), idx))
         typed.append(F.when(raw != "", raw.try_cast("int")).alias(name))
         ok = (raw == "") | (raw.rlike(WHOLE_PATTERN) & raw.try_cast("int").isNotNull())
         all_ok = all_ok & F.coalesce(ok, F.lit(False))
-    year_raw = F.trim(F.try_element_at(F.col("fields"), _position(columns[0])))
+    year_raw = trimmed(F.try_element_at(F.col("fields"), _position(columns[0])))
     reason = (
         F.when(F.col("names").isNull(), F.lit("no_header"))
         .when(n_fields != len(columns), F.lit("field_count"))

@@ -135,44 +135,6 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.location}/{folder}")
 
 
-class BatchLog:
-    """An append-only table written one micro-batch at a time, exactly once.
-
-    Each batch's rows go to a fresh folder, then one commit row (batch id,
-    folder) is appended to the log.  Readers take, per batch id, the last
-    committed folder, so a batch that is replayed after a failure replaces
-    its earlier attempt instead of adding to it, and a half-written folder
-    is never read.
-    """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.log_path = f"{self.location}/_commits"
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        """Write the batch's rows to a fresh folder, then commit it for ``batch_id``."""
-        folder = f"batch={batch_id:012d}-{uuid.uuid4().hex[:10]}"
-        df.write.mode("errorifexists").parquet(f"{self.location}/{folder}")
-        entry = self.spark.createDataFrame(
-            [(int(batch_id), folder, time.time())], "version long, folder string, committed_at double"
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """All committed batches, the last attempt of each; None before the first."""
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-        latest = log.groupBy("version").agg(F.max(F.struct("committed_at", "folder")).alias("c"))
-        folders = [r["folder"] for r in latest.select(F.col("c.folder").alias("folder")).collect()]
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(*[f"{self.location}/{f}" for f in folders])
-
-
 class PartitionedSnapshotTable:
     """A current table split by one key column; an upsert rewrites only touched parts.
 
@@ -218,9 +180,9 @@ class PartitionedSnapshotTable:
             return values
         merged = merge(self.read(values), updates)
         folder = f"v={version:020d}-{uuid.uuid4().hex[:10]}"
-        # one shuffle by slice, so each touched slice is written as one file
-        # rather than one small file per task
-        sliced = merged.withColumn("slice", F.col(self.partition).cast("string")).repartition("slice")
+        # one shuffle by slice, so a small slice is one file rather than one per task;
+        # adaptive execution gives a large slice several tasks
+        sliced = merged.withColumn("slice", F.col(self.partition).cast("string")).hint("rebalance", "slice")
         sliced.write.mode("errorifexists").partitionBy("slice").parquet(f"{self.location}/{folder}")
         now = time.time()
         entries = [(int(version), v, f"{folder}/slice={v}", now) for v in values]

@@ -124,7 +124,7 @@ def test_permutation_importance_is_near_its_expectation(spark):
     df = df.withColumn("features", F.array("x0", "x1", "x2")).withColumn(VECTOR, array_to_vector("features"))
     terms = linear_terms(fit_linear(df), names)
     beta = dict(terms)
-    out = {r.feature: r for r in permutation_importance(df, ["id"], {c: F.col(c) for c in names}, "label", terms, bucket_rows=5000).collect()}
+    out = {r.feature: r for r in permutation_importance(df, ["id"], {c: F.col(c) for c in names}, "label", terms).collect()}
     for j, name in enumerate(names):
         expected = 2 * beta[name] ** 2 * X[:, j].var() / y.var()
         assert abs(out[name].mean_drop - expected) <= 0.1 * expected + 0.01

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ashpanel.operators.versions import upsert_latest
-from ashpanel.storage import BatchLog, PartitionedSnapshotTable, SnapshotTable, table_location, work_root
+from ashpanel.storage import PartitionedSnapshotTable, SnapshotTable, table_location, work_root
 
 
 def test_snapshot_table_reads_the_newest_commit(spark, scratch):
@@ -19,14 +19,6 @@ def test_snapshot_table_reads_the_newest_commit(spark, scratch):
     assert table.latest_version() == 2
 
 
-def test_batch_log_replay_replaces_the_earlier_attempt(spark, scratch):
-    log = BatchLog(spark, os.path.join(scratch, "log"))
-    log.append(spark.createDataFrame([(1,), (2,)], "x int"), 0)
-    log.append(spark.createDataFrame([(3,)], "x int"), 1)
-    log.append(spark.createDataFrame([(4,)], "x int"), 1)  # batch 1 replayed
-    assert sorted(r.x for r in log.read().collect()) == [1, 2, 4]
-
-
 def test_partitioned_snapshot_rewrites_only_touched_parts(spark, scratch):
     schema = "k string, year int, loaded_at long, record_id long, value string"
     table = PartitionedSnapshotTable(spark, os.path.join(scratch, "p"), "year")
