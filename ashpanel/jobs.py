@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ashpanel.plans import ingest, models, panel, panel_analytics, profiling, quality, records, series
+from ashpanel.plans import comparisons, ingest, models, panel, panel_analytics, profiling, quality, records, series
 from ashpanel.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -82,6 +82,10 @@ JOBS: dict[str, Job] = _named(
     (profiling, ["indicator_column_profile", "profile_inputs"]),
     (series, ["segment_series", "indicator_series", "feature_response_series"]),
     (ingest, ["ingest_death_records", "ingest_indicator_uploads", "upload_schema_inference"]),
+    (
+        comparisons,
+        ["estimate_missing_deaths", "indicator_revision_log", "indicator_upload_vs_readings", "quarantine_summary"],
+    ),
     (
         models,
         [

@@ -1,10 +1,10 @@
-"""Column-level operators: choosing, renaming and deriving columns."""
+"""Column-level operators: choosing, renaming and filtering columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,11 +20,6 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*new)
 
 
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns (old name -> new name) in one projection."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def select_by_type(df: DataFrame, types: Iterable[str]) -> DataFrame:
     """Keep the columns whose Spark type name is one of ``types`` (e.g. 'int')."""
     wanted = set(types)
@@ -41,11 +36,6 @@ def select_numeric(df: DataFrame) -> DataFrame:
     return df.select(*numeric_columns(df))
 
 
-def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns from expressions, in one projection."""
-    return df.withColumns(dict(exprs))
-
-
 def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Rows with ``lo <= col <= hi``; written on the raw column so it reaches the scan."""
     return df.filter(F.col(col).between(lo, hi))

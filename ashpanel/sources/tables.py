@@ -81,8 +81,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
-
-
-def load_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every input table of ``data_dir`` by name (lazy; nothing is read yet)."""
-    return {name: load(spark, data_dir, name) for name in SCHEMAS}
