@@ -50,7 +50,9 @@ def read_csv(
 def schema_report(df: DataFrame) -> DataFrame:
     """Position (from 1), name and Spark SQL type name of every column.
 
-    Only the schema is read; no Spark job runs.
+    The reader's own column for malformed lines is left out.  Only the schema
+    is read; no Spark job runs.
     """
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)]
+    fields = [f for f in df.schema.fields if f.name != MALFORMED]
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields, start=1)]
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
