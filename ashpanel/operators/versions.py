@@ -18,7 +18,8 @@ sort-based aggregation that spills to disk when it must.
 Counting versions (distinct ids per key) adds one more aggregation: exact
 copies (rows sharing an id, which deliveries promise are identical) are first
 removed by a hash-based ``distinct``, and the remaining rows are counted per
-key.  Both steps again aggregate partially before shuffling.
+key.  Both steps share one shuffle by key; a key has as many rows as deliveries
+of one figure, so no key is large.
 """
 
 from __future__ import annotations
@@ -50,10 +51,9 @@ def latest_per_key(
     source = df
     if versions_of is not None:
         # copies share an id and are identical, so a hash-based distinct over the
-        # used columns removes them (shuffled by the whole row, so a heavily
-        # copied or revised key is spread over many tasks); counting the
-        # remaining rows per key then counts distinct ids
-        source = df.select(*keys, *dict.fromkeys([versions_of, *fields])).distinct()
+        # used columns removes them; counting the remaining rows per key then
+        # counts distinct ids.  Partitioned by key first, both need one shuffle
+        source = df.select(*keys, *dict.fromkeys([versions_of, *fields])).repartition(*keys).distinct()
     extra_aggs = [F.count(F.lit(1)).cast("int").alias(versions_name)] if versions_of else []
     extra = [F.col(versions_name)] if versions_of else []
     if all(_packable(df, order, c) for c in fields):

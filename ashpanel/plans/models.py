@@ -41,7 +41,7 @@ from ashpanel.storage import work_root
 SPLIT_SEED = 42
 # Tree fits sample rows by partition to choose split points, so the rows' place must
 # not depend on the input's layout: a fixed number of partitions by key, each sorted.
-MODEL_PARTITIONS = 32
+MODEL_PARTITIONS = 16
 TRAIN_SHARE = 0.6
 LABEL = "label"
 # Indicators charted against the linear prediction.
@@ -67,9 +67,12 @@ def model_rows_from(panel: DataFrame) -> DataFrame:
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows of ``data_dir``, checkpointed to the shared folder, with the ML vector."""
     work_root(spark)
-    rows = model_rows_from(build_panel(spark, data_dir)).repartition(MODEL_PARTITIONS, "Area_Code", "Year")
-    rows = rows.sortWithinPartitions("Area_Code", "Year").checkpoint(eager=True)
-    return with_vector(rows)
+    return with_vector(fixed_layout(model_rows_from(build_panel(spark, data_dir))).checkpoint(eager=True))
+
+
+def fixed_layout(rows: DataFrame) -> DataFrame:
+    """The rows by key in MODEL_PARTITIONS sorted partitions, wherever they were before."""
+    return rows.repartition(MODEL_PARTITIONS, "Area_Code", "Year").sortWithinPartitions("Area_Code", "Year")
 
 
 def _feature_cols() -> dict:

@@ -291,3 +291,17 @@ def test_boosted_holdout_reports_three_metrics_over_the_whole_split(spark, small
     assert all(r.n_train + r.n_test == n for r in out.values())
     assert out["rmse"].value >= out["mae"].value >= 0
     assert out["r2"].value is None or out["r2"].value <= 1
+
+
+def test_boosted_trees_do_not_depend_on_the_input_layout(spark):
+    # over 10,000 rows the fit samples rows by partition to choose split points
+    rows = spark.range(12_000).select(
+        F.concat(F.lit("DX"), F.col("id").cast("string")).alias("Area_Code"), F.lit(2004).alias("Year"),
+        F.array(F.rand(1), F.rand(2)).alias("features"),
+    ).withColumn("label", F.expr("100 * features[0] + 30 * features[1] * features[1]")).cache()
+    fits = []
+    for parts in (4, 7):
+        laid = models.with_vector(models.fixed_layout(rows.repartition(parts)))
+        model = models.fit_gbt(laid)
+        fits.append(model.toDebugString.split("\n", 1)[1])
+    assert fits[0] == fits[1]

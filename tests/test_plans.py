@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from ashpanel.plans import models, panel, panel_analytics, quality, records
+from ashpanel.sources import load
 
 
 def _plan(df):
@@ -62,3 +63,17 @@ def test_windows_always_have_a_partition_key(spark, small_dir):
 def test_flagship_panel_hash_aggregates_throughout(spark, small_dir):
     plan = _plan(panel.build_panel(spark, small_dir))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_versions_are_counted_in_one_shuffle(spark, small_dir):
+    from ashpanel.plans.records import current_records_table
+
+    plan = _plan(current_records_table(load(spark, small_dir, "death_records")))
+    assert plan.count("- Exchange (") == 1
+
+
+def test_ingest_does_not_read_the_remarks(spark, small_dir):
+    from ashpanel.plans.ingest import CLEAN_RECORD_COLUMNS, validate_records
+
+    plan = _plan(validate_records(load(spark, small_dir, "death_records").select(*CLEAN_RECORD_COLUMNS)))
+    assert "note" not in plan.split("ReadSchema:")[1]
