@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = _named(
             "revision_history",
             "value_parse_audit",
             "proportion_consistency",
+            "recover_missing_figures",
         ],
     ),
     (
@@ -81,7 +82,7 @@ JOBS: dict[str, Job] = _named(
     ),
     (profiling, ["indicator_column_profile", "profile_inputs"]),
     (series, ["segment_series", "indicator_series", "feature_response_series"]),
-    (ingest, ["ingest_death_records", "ingest_indicator_uploads", "upload_schema_inference"]),
+    (ingest, ["ingest_death_records", "ingest_indicator_uploads", "repair_quarantined_records", "upload_schema_inference"]),
     (
         comparisons,
         ["estimate_missing_deaths", "indicator_revision_log", "indicator_upload_vs_readings", "quarantine_summary"],
@@ -108,6 +109,8 @@ JOBS: dict[str, Job] = _named(
             "gbt_fit",
             "gbt_holdout",
             "gbt_importance",
+            "later_years_backtest",
+            "feature_collinearity",
             "permutation_importance",
             "model_comparison",
         ],

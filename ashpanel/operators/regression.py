@@ -201,3 +201,31 @@ def grouped_least_squares(df: DataFrame, group: str, features: Sequence[str], la
 
     schema = f"{group} string, term string, coefficient double, n_rows long, r2 double"
     return stats.groupBy(group).applyInPandas(solve, schema)
+
+
+def collinearity(df: DataFrame, features: Sequence[str]) -> list[tuple[str, float | None, float | None, int]]:
+    """(feature, r2, variance inflation factor, rows) of each feature regressed on the others.
+
+    One aggregation gives all covariances; only that small matrix reaches the Spark
+    driver.  r2 is null for a constant feature and without rows; the factor is null
+    also when the others determine the feature.
+    """
+    k = len(features)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    moments = [F.covar_pop(F.col(features[i]).cast("double"), F.col(features[j]).cast("double")) for i, j in pairs]
+    n, *values = df.agg(F.count(F.lit(1)), *moments).first()
+    cov = np.zeros((k, k))
+    for (i, j), value in zip(pairs, values, strict=True):
+        cov[i, j] = cov[j, i] = value or 0.0
+    varying = np.flatnonzero(np.diag(cov) > 0)
+    scale = np.sqrt(np.diag(cov)[varying])
+    corr = cov[np.ix_(varying, varying)] / np.outer(scale, scale)
+    r2 = {}
+    for at, i in enumerate(varying):
+        others = np.delete(np.arange(len(varying)), at)
+        with_others = corr[others, at]
+        # the pseudo-inverse also serves others that depend on each other
+        fit = with_others @ np.linalg.pinv(corr[np.ix_(others, others)], rcond=1e-12, hermitian=True) @ with_others
+        r2[int(i)] = float(np.clip(fit, 0.0, 1.0))
+    factor = {i: 1 / (1 - r) for i, r in r2.items() if r <= 1 - 1e-9}
+    return [(name, r2.get(i), factor.get(i), int(n)) for i, name in enumerate(features)]

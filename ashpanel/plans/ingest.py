@@ -24,6 +24,11 @@ from ashpanel.storage import run_id, table_location
 FIGURE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 METRICS = [ATTRIBUTABLE, OBSERVED, PROPORTION]
 
+# Spellings of a sex that repair understands, in lower case.
+SEX_SPELLINGS = {MALE: ["male", "males", "m"], FEMALE: ["female", "females", "f"]}
+# Whole digits grouped in threes by commas.
+GROUPED_FIGURE_PATTERN = r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$"
+
 CLEAN_RECORD_COLUMNS = {
     "record_id": "record_id",
     "area_code": "Area_Code",
@@ -68,17 +73,55 @@ def write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_co
     return df.sparkSession.read.schema(marked.schema).parquet(run).where("outcome = 'clean'").select(*clean_cols)
 
 
+def _clean_names(checked: DataFrame) -> DataFrame:
+    """Validated records under the clean table's names, the parsed figure as ``Value``."""
+    named = checked.withColumnsRenamed({src: dst for src, dst in CLEAN_RECORD_COLUMNS.items() if src != "value"})
+    return named.withColumnRenamed("value", "raw_value").withColumnRenamed("parsed_value", "Value")
+
+
 def ingest_death_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every delivered record; write clean and quarantine tables; return the clean one."""
     records = load(spark, data_dir, "death_records").select(*CLEAN_RECORD_COLUMNS)
-    checked = validate_records(records).withColumnsRenamed(
-        {src: dst for src, dst in CLEAN_RECORD_COLUMNS.items() if src != "value"}
-    )
-    checked = checked.withColumnRenamed("value", "raw_value").withColumnRenamed("parsed_value", "Value")
     clean_cols = list(CLEAN_RECORD_COLUMNS.values())
     quarantine_cols = ["record_id", "raw_value", "reason", "batch_id", "loaded_at"]
     location = table_location(spark, "ingest_death_records", data_dir)
-    return write_outcomes(checked, location, clean_cols, quarantine_cols)
+    return write_outcomes(_clean_names(validate_records(records)), location, clean_cols, quarantine_cols)
+
+
+def repair_records(records: DataFrame) -> DataFrame:
+    """Records with misspelt sexes and grouped digits put right, and what was repaired.
+
+    Adds ``delivered_sex`` and ``delivered_value``, the texts before repair, and the
+    booleans ``sex_repaired`` and ``value_repaired``.  A record that is valid as
+    delivered has nothing to repair and stays as it is.
+    """
+    spelt = F.lower(trimmed("sex"))
+    sex = F.col("sex")
+    for name, spellings in SEX_SPELLINGS.items():
+        sex = F.when(spelt.isin(spellings), F.lit(name)).otherwise(sex)
+    figure = trimmed("value")
+    value = F.when(figure.rlike(GROUPED_FIGURE_PATTERN), F.replace(figure, F.lit(","))).otherwise(F.col("value"))
+    repaired = records.withColumns({"delivered_sex": F.col("sex"), "delivered_value": F.col("value"), "sex": sex, "value": value})
+    return repaired.withColumns(
+        {
+            "sex_repaired": ~F.col("sex").eqNullSafe(F.col("delivered_sex")),
+            "value_repaired": ~F.col("value").eqNullSafe(F.col("delivered_value")),
+        }
+    )
+
+
+def repair_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that pass validation only after repair, with what was repaired.
+
+    One pass writes a new clean table, which holds the repaired records beside those that
+    were valid as delivered, and a quarantine of what still fails, with the reason.
+    """
+    records = repair_records(load(spark, data_dir, "death_records").select(*CLEAN_RECORD_COLUMNS))
+    clean_cols = [*CLEAN_RECORD_COLUMNS.values(), "sex_repaired", "value_repaired"]
+    quarantine_cols = ["record_id", "delivered_sex", "delivered_value", "reason", "batch_id", "loaded_at"]
+    location = table_location(spark, "repaired_death_records", data_dir)
+    clean = write_outcomes(_clean_names(validate_records(records)), location, clean_cols, quarantine_cols)
+    return clean.where("sex_repaired OR value_repaired")
 
 
 UPLOAD_COLUMNS = ["Year", *[INDICATOR_NAMES[c] for c in INDICATOR_COLUMNS]]

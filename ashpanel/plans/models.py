@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashpanel.functions import split_fraction, split_label
+from ashpanel.operators.columns import numeric_columns
 from ashpanel.operators.importance import permutation_importance as permutation_drop
 from ashpanel.operators.ranking import global_position
 from ashpanel.operators.regression import (
     PREDICTION,
+    collinearity,
     error_metrics,
     fit_gbt,
     fit_linear,
@@ -34,7 +36,16 @@ from ashpanel.operators.regression import (
 )
 from ashpanel.operators.reshape import long_form
 from ashpanel.operators.stats import column_profile
-from ashpanel.plans.panel import FEATURES, PANEL_COLUMNS, TOTAL_DEATHS, build_panel
+from ashpanel.plans.panel import (
+    FEATURES,
+    FEMALE_DEATHS,
+    MALE_DEATHS,
+    PANEL_COLUMNS,
+    PANEL_LAST_YEAR,
+    TOTAL_DEATHS,
+    build_panel,
+    panel_from,
+)
 from ashpanel.sources import load
 from ashpanel.storage import work_root
 
@@ -44,6 +55,7 @@ SPLIT_SEED = 42
 MODEL_PARTITIONS = 16
 TRAIN_SHARE = 0.6
 LABEL = "label"
+LAST_INT = 2**31 - 1
 # Indicators charted against the linear prediction.
 PREDICTION_FEATURES = [
     "Tobacco_Price_Index",
@@ -350,3 +362,28 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def later_years_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors, per year after the panel's last, of the three models fitted on all panel years."""
+    rows = model_rows(spark, data_dir)
+    later = panel_from(
+        load(spark, data_dir, "death_records"), load(spark, data_dir, "indicator_readings"), PANEL_LAST_YEAR + 1, LAST_INT
+    )
+    scored = with_vector(model_rows_from(later))
+    fits = {"linear": fit_linear, "tree": fit_tree, "gbt": fit_gbt}
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        models = dict(zip(fits, pool.map(lambda fit: fit(rows), fits.values()), strict=True))
+    errors = []
+    for name, model in models.items():
+        scored = model.transform(scored).withColumnRenamed(PREDICTION, name)
+        residual = F.col(LABEL) - F.col(name)
+        errors += [F.sqrt(F.avg(residual * residual)).alias(f"{name}_rmse"), F.avg(F.abs(residual)).alias(f"{name}_mae")]
+    return scored.groupBy("Year").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(LABEL).alias("mean_label"), *errors)
+
+
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature is determined by the others: r2 and variance inflation factor."""
+    rows = model_rows_from(build_panel(spark, data_dir)).select(*PANEL_COLUMNS)
+    features = [c for c in numeric_columns(rows) if c not in (MALE_DEATHS, FEMALE_DEATHS, TOTAL_DEATHS)]
+    return _rows_df(spark, collinearity(rows, features), "feature string, r2 double, vif double, n_rows long")

@@ -8,7 +8,7 @@ the area's current indicator reading for the same year.
 
 Plan shape (see ``explain``): the year, metric, cause-type and sex filters are
 pushed into the Parquet scan of ``death_records``; version choice and the
-male/female widening happen in one hash aggregation per (area, year, cause),
+male/female widening happen in one hash aggregation per (area, year),
 partially aggregated before its shuffle; current readings are one more
 aggregation; the two meet in an equi-join on (area, year), which adaptive
 execution turns into a broadcast join when the readings side is measured
@@ -98,18 +98,21 @@ def current_readings(
     )
 
 
-def panel_from(records: DataFrame, readings: DataFrame) -> DataFrame:
-    """Build the panel plan from the two raw tables (nothing is executed)."""
+def panel_from(
+    records: DataFrame, readings: DataFrame, first_year: int = PANEL_FIRST_YEAR, last_year: int = PANEL_LAST_YEAR
+) -> DataFrame:
+    """Build the panel plan of some years from the two raw tables (nothing is executed)."""
     measure = filter_equals(
-        filter_range(records, "year", PANEL_FIRST_YEAR, PANEL_LAST_YEAR),
+        filter_range(records, "year", first_year, last_year),
         {"metric": ATTRIBUTABLE, "diagnosis_type": ALL_DEATHS},
     )
+    # an area's year has one figure per sex, whatever cause code a revision carries;
     # parsing before the version choice is equivalent (the parse depends only on
     # the chosen row) and keeps the aggregation buffer fixed-width, so Spark can
     # hash-aggregate instead of sorting
     deaths = latest_pivot(
         measure.withColumn("deaths", strict_int("value")),
-        ["area_code", "year", "icd10_code"],
+        ["area_code", "year"],
         "sex",
         {MALE: MALE_DEATHS, FEMALE: FEMALE_DEATHS},
         RECORD_ORDER,
@@ -117,7 +120,7 @@ def panel_from(records: DataFrame, readings: DataFrame) -> DataFrame:
     ).filter(F.col(f"_has_{MALE_DEATHS}") & F.col(f"_has_{FEMALE_DEATHS}"))
     deaths = deaths.select("area_code", "year", MALE_DEATHS, FEMALE_DEATHS)
     readings_now = current_readings(
-        readings.filter(F.col("year").between(PANEL_FIRST_YEAR, PANEL_LAST_YEAR)), columns=INDICATOR_COLUMNS[:7]
+        filter_range(readings, "year", first_year, last_year), columns=INDICATOR_COLUMNS[:7]
     )
     joined = deaths.join(readings_now, ["area_code", "year"], "inner")
     return joined.select(

@@ -44,11 +44,12 @@ PANEL_CTE = (
     + CURRENT_READINGS_CTE
     + """,
 measure AS (
-  SELECT * FROM current_records
+  SELECT * FROM death_records
   WHERE year BETWEEN 2004 AND 2014 AND metric = 'Attributable number' AND diagnosis_type = 'All deaths'
+  QUALIFY row_number() OVER (PARTITION BY area_code, year, sex ORDER BY loaded_at DESC, record_id DESC) = 1
 ),
-male AS (SELECT area_code, year, icd10_code, value FROM measure WHERE sex = 'Male'),
-female AS (SELECT area_code, year, icd10_code, value FROM measure WHERE sex = 'Female'),
+male AS (SELECT area_code, year, value FROM measure WHERE sex = 'Male'),
+female AS (SELECT area_code, year, value FROM measure WHERE sex = 'Female'),
 panel AS (
   SELECT m.area_code AS Area_Code, m.year AS Year,
     """
@@ -66,7 +67,7 @@ panel AS (
     r.household_expenditure_on_tobacco AS Household_Expenditure_on_Tobacco,
     r.household_expenditure_total AS Household_Expenditure_Total
   FROM male m
-  JOIN female f ON m.area_code = f.area_code AND m.year = f.year AND m.icd10_code = f.icd10_code
+  JOIN female f ON m.area_code = f.area_code AND m.year = f.year
   JOIN current_readings r ON r.area_code = m.area_code AND r.year = m.year
 )"""
 )

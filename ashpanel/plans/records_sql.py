@@ -279,3 +279,23 @@ t AS (
 u AS (SELECT *, CASE WHEN observed > 0 THEN attributable::DOUBLE / observed::DOUBLE END AS implied FROM t)
 SELECT *, proportion - implied AS difference FROM u WHERE abs(proportion - implied) > 0.0005"""
 )
+
+RECOVER_MISSING_FIGURES_SQL = (
+    "WITH "
+    + CURRENT_RECORDS_CTE
+    + f""",
+f AS (
+  SELECT area_code, year, icd10_code, diagnosis_type, metric, sex, CAST({_SI('value')} AS BIGINT) AS n
+  FROM current_records
+  WHERE metric IN ('Attributable number', 'Observed number') AND (sex IS NULL OR sex IN ('Male', 'Female'))),
+g AS (
+  SELECT area_code, year, icd10_code, diagnosis_type, metric, count(n) AS known,
+    max(n) FILTER (sex = 'Male') AS male, max(n) FILTER (sex = 'Female') AS female, max(n) FILTER (sex IS NULL) AS persons,
+    count(*) AS figures
+  FROM f GROUP BY ALL)
+SELECT area_code AS Area_Code, year AS Year, icd10_code AS ICD10_Code, diagnosis_type AS Diagnosis_Type, metric AS Metric,
+  CASE WHEN male IS NULL THEN 'Male' WHEN female IS NULL THEN 'Female' END AS Sex,
+  CASE WHEN male IS NULL THEN persons - female WHEN female IS NULL THEN persons - male ELSE male + female END AS value,
+  figures = 3 AS published
+FROM g WHERE known = 2 AND (persons IS NULL OR persons >= coalesce(male, female))"""
+)

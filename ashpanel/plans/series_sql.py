@@ -53,6 +53,28 @@ WHERE (sex IS NULL OR sex IN ('Male', 'Female'))
   AND TRY_CAST(trim(value) AS DOUBLE) >= 0
   AND (metric <> 'Attributable proportion' OR TRY_CAST(trim(value) AS DOUBLE) <= 1)"""
 
+REPAIR_QUARANTINED_RECORDS_SQL = """
+WITH delivered AS (SELECT DISTINCT * EXCLUDE (note) FROM death_records),
+repaired AS (
+  SELECT * REPLACE (
+    CASE lower(trim(sex)) WHEN 'male' THEN 'Male' WHEN 'males' THEN 'Male' WHEN 'm' THEN 'Male'
+      WHEN 'female' THEN 'Female' WHEN 'females' THEN 'Female' WHEN 'f' THEN 'Female' ELSE sex END AS sex,
+    CASE WHEN regexp_full_match(trim(value), '[0-9]{1,3}(,[0-9]{3})+(\\.[0-9]+)?') THEN replace(trim(value), ',', '')
+      ELSE value END AS value),
+    sex AS old_sex, value AS old_value
+  FROM delivered)
+SELECT record_id, area_code AS Area_Code, area_name AS Area_Name, region_code AS Region_Code, year AS Year,
+  icd10_code AS ICD10_Code, icd10_diagnosis AS ICD10_Diagnosis, diagnosis_type AS Diagnosis_Type, metric AS Metric,
+  sex AS Sex, TRY_CAST(trim(value) AS DOUBLE) AS Value, batch_id, loaded_at,
+  sex IS DISTINCT FROM old_sex AS sex_repaired, value IS DISTINCT FROM old_value AS value_repaired
+FROM repaired
+WHERE (sex IS DISTINCT FROM old_sex OR value IS DISTINCT FROM old_value)
+  AND (sex IS NULL OR sex IN ('Male', 'Female'))
+  AND metric IN ('Attributable number', 'Observed number', 'Attributable proportion')
+  AND coalesce(regexp_full_match(trim(value), '-?[0-9]+(\\.[0-9]+)?'), false)
+  AND TRY_CAST(trim(value) AS DOUBLE) >= 0
+  AND (metric <> 'Attributable proportion' OR TRY_CAST(trim(value) AS DOUBLE) <= 1)"""
+
 _UPLOAD_NAMES = ["Year", *[n for _, n in _INDICATORS]]
 
 

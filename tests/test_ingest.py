@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ashpanel.plans.ingest import UPLOAD_COLUMNS, validate_records
+from ashpanel.plans.ingest import UPLOAD_COLUMNS, repair_records, validate_records
 from ashpanel.sources.tables import DEATH_RECORDS, INDICATOR_UPLOADS
 from ashpanel.sources.uploads import infer_upload_schema, parse_typed_lines
 
@@ -116,3 +116,30 @@ def test_ingest_writes_clean_and_quarantine_covering_every_record(spark, small_d
     assert clean.count() + quarantine.count() == ids
     assert quarantine.filter("reason IS NULL").count() == 0
     assert clean.join(quarantine, "record_id").count() == 0
+
+
+def test_repair_reads_spellings_and_grouped_digits_only(spark):
+    # made-up deliveries, malformed on purpose for the test
+    rows = [
+        _record(1, " mAles\t", "Observed number", "12"),
+        _record(2, "F", "Observed number", " 1,234,567.5 "),
+        _record(3, "Male", "Observed number", "12,34"),
+        _record(4, "NaN", "Observed number", "1,234"),
+        _record(5, "", "Observed number", "5"),
+        _record(6, None, "Observed number", "1234,567"),
+        _record(7, None, "Attributable proportion", "1,000"),
+        _record(8, None, "Observed number", "7"),
+    ]
+    checked = validate_records(repair_records(spark.createDataFrame(rows, DEATH_RECORDS)))
+    found = {r.record_id: (r.sex, r.parsed_value, r.sex_repaired, r.value_repaired) for r in checked.where("reason IS NULL").collect()}
+    assert found == {1: ("Male", 12.0, True, False), 2: ("Female", 1234567.5, True, True), 8: (None, 7.0, False, False)}
+
+
+def test_repaired_records_join_the_clean_table(spark, small_dir):
+    from ashpanel.plans.ingest import ingest_death_records, repair_quarantined_records
+
+    repaired = repair_quarantined_records(spark, small_dir)
+    whole = spark.read.parquet(repaired.inputFiles()[0].rsplit("/outcome=", 1)[0])
+    clean = whole.where("outcome = 'clean'")
+    assert clean.count() == ingest_death_records(spark, small_dir).count() + repaired.count()
+    assert whole.where("outcome = 'quarantine' AND reason IS NULL").count() == 0

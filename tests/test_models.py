@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ashpanel.operators.importance import permutation_importance
 from ashpanel.operators.regression import (
     VECTOR,
+    collinearity,
     error_metrics,
     fit_gbt,
     fit_linear,
@@ -305,3 +306,50 @@ def test_boosted_trees_do_not_depend_on_the_input_layout(spark):
         model = models.fit_gbt(laid)
         fits.append(model.toDebugString.split("\n", 1)[1])
     assert fits[0] == fits[1]
+
+
+def _r2_on_others(X, i):
+    others = np.column_stack([np.ones(len(X)), np.delete(X, i, axis=1)])
+    fit = others @ np.linalg.lstsq(others, X[:, i], rcond=None)[0]
+    return 1 - ((X[:, i] - fit) ** 2).sum() / ((X[:, i] - X[:, i].mean()) ** 2).sum()
+
+
+def test_feature_collinearity_matches_a_fit_per_feature(spark, small_dir):
+    X = np.array([r.features for r in models.assemble_features(spark, small_dir).collect()])
+    found = models.feature_collinearity(spark, small_dir).collect()
+    assert [r.feature for r in found] == FEATURES
+    for i, r in enumerate(found):
+        expected = _r2_on_others((X - X.mean(axis=0)) / X.std(axis=0), i)
+        assert math.isclose(r.r2, expected, abs_tol=1e-8) and math.isclose(r.vif, 1 / (1 - expected), rel_tol=1e-5)
+        assert r.n_rows == len(X)
+
+
+def test_collinearity_of_constant_and_dependent_features(spark):
+    rng = np.random.default_rng(3)
+    X = rng.normal(size=(60, 3))
+    rows = [(float(a), float(b), float(a + b), 5.0, float(c + 0.3 * a)) for a, b, c in X]
+    names = ["a", "b", "a_plus_b", "constant", "free"]
+    df = spark.createDataFrame(rows, names)
+    found = {name: (r2, vif, n) for name, r2, vif, n in collinearity(df, names)}
+    assert found["constant"] == (None, None, 60)
+    for name in ("a", "b", "a_plus_b"):
+        assert found[name][0] > 1 - 1e-9 and found[name][1] is None
+    assert math.isclose(found["free"][0], _r2_on_others(np.array(rows)[:, [0, 1, 4]], 2), abs_tol=1e-9)
+    assert collinearity(df.where("a > 1e9"), ["a", "b"]) == [("a", None, None, 0), ("b", None, None, 0)]
+
+
+def test_backtest_scores_each_later_year(spark, small_dir):
+    from ashpanel.plans.panel import panel_from
+    from ashpanel.sources import load
+
+    found = {r.Year: r for r in models.later_years_backtest(spark, small_dir).collect()}
+    tables = [load(spark, small_dir, t) for t in ("death_records", "indicator_readings")]
+    later = models.model_rows_from(panel_from(*tables, 2015, 2030)).collect()
+    terms = dict(models.linear_fit(spark, small_dir).select("term", "coefficient").collect())
+    assert set(found) == {r.Year for r in later} and min(found) > 2014
+    for year, r in found.items():
+        rows = [x for x in later if x.Year == year]
+        errors = np.array([x.label - terms["intercept"] - sum(terms[n] * v for n, v in zip(FEATURES, x.features)) for x in rows])
+        assert r.n_rows == len(rows) and math.isclose(r.linear_rmse, math.sqrt((errors**2).mean()), rel_tol=1e-6)
+        assert math.isclose(r.linear_mae, np.abs(errors).mean(), rel_tol=1e-6)
+        assert r.tree_rmse >= r.tree_mae > 0 and r.gbt_rmse >= r.gbt_mae > 0

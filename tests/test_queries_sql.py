@@ -56,6 +56,7 @@ CASES = {
     "revision_history": (records.revision_history, records_sql.REVISION_HISTORY_SQL),
     "value_parse_audit": (records.value_parse_audit, records_sql.VALUE_PARSE_AUDIT_SQL),
     "proportion_consistency": (records.proportion_consistency, records_sql.PROPORTION_CONSISTENCY_SQL),
+    "recover_missing_figures": (records.recover_missing_figures, records_sql.RECOVER_MISSING_FIGURES_SQL),
     "diagnosis_type_counts": (quality.diagnosis_type_counts, records_sql.DIAGNOSIS_TYPE_COUNTS_SQL),
     "diagnosis_type_share": (quality.diagnosis_type_share, records_sql.DIAGNOSIS_TYPE_SHARE_SQL),
     "duplicate_record_report": (quality.duplicate_record_report, records_sql.DUPLICATE_RECORD_REPORT_SQL),
@@ -75,6 +76,7 @@ CASES = {
     "feature_response_series": (series.feature_response_series, series_sql.FEATURE_RESPONSE_SERIES_SQL),
     "ingest_death_records": (ingest.ingest_death_records, series_sql.INGEST_DEATH_RECORDS_SQL),
     "ingest_indicator_uploads": (ingest.ingest_indicator_uploads, series_sql.INGEST_INDICATOR_UPLOADS_SQL),
+    "repair_quarantined_records": (ingest.repair_quarantined_records, series_sql.REPAIR_QUARANTINED_RECORDS_SQL),
     "upload_schema_inference": (ingest.upload_schema_inference, series_sql.UPLOAD_SCHEMA_INFERENCE_SQL),
     "assemble_features": (models.assemble_features, models_sql.ASSEMBLE_FEATURES_SQL),
     "train_test_split": (models.train_test_split, models_sql.TRAIN_TEST_SPLIT_SQL),
@@ -97,6 +99,14 @@ def test_query_matches_sql(spark, small_dir, name):
     assert rows_of(job(spark, small_dir)) == duck_rows(small_dir, sql)
 
 
+@pytest.mark.parametrize("name", ["recover_missing_figures", "repair_quarantined_records"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_repairs_match_sql_on_more_tables(spark, data_root, name, folder):
+    job, sql = CASES[name]
+    found = rows_of(job(spark, f"{data_root}/{folder}"))
+    assert found and found == duck_rows(f"{data_root}/{folder}", sql)
+
+
 def test_flagship_on_odd_tables(spark, data_root):
     odd = f"{data_root}/odd"
     assert rows_of(panel.yearly_panel(spark, odd)) == duck_rows(odd, panel_sql.YEARLY_PANEL_SQL)
