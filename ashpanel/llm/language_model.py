@@ -1,8 +1,9 @@
-"""Log-probabilities of whole texts from a recurrent class model and corpus word counts.
+"""Log-probabilities of whole texts from a recurrent model and corpus word counts.
 
 A word's probability is that of its class, given all that came before in the text, times
-its share of the class in the corpus.  Classes are the most frequent word endings; the
-recurrent model learns how they follow each other.  The counts cover every training
+its probability within the class.  Classes are the most frequent word endings.  Within
+a class the recurrent model tells the most frequent words apart, and takes the others
+together; one of these then has its share of them in the corpus.  The counts cover every training
 document and are matched to the documents' words by joins; only the recurrent weights
 are fitted on a bounded sample.
 """
@@ -21,6 +22,8 @@ from ashpanel.storage import table_location, write_run_table
 
 CLASSES = 64
 """Word classes: 0 for a text's end, one for rare endings, the others for the most frequent ones."""
+VOCABULARY = 1000
+"""Most frequent words that the recurrent model knows one by one."""
 SAMPLE_DOCUMENTS = 400
 """Training documents on which the recurrent weights are fitted."""
 SAMPLE_WORDS = 1000
@@ -63,11 +66,21 @@ def _group_words(rows: DataFrame) -> DataFrame:
     return rows.select("part", "train", "text").mapInArrow(listed, "part long, word long, ending int, n long")
 
 
+def with_ends(block: WordBlock, tokens: np.ndarray) -> list[np.ndarray]:
+    """The token numbers of each text, and 0 for its end."""
+    return [np.append(tokens[a:b], 0) for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
+
+
 class LanguageModel:
-    """The recurrent model with each class's total count and distinct words, and the corpus totals."""
+    """The recurrent model with the sizes of its classes, and the corpus totals.
+
+    Tokens are numbered by class for the words that are not told apart (0: a text's end),
+    then come the frequent words in the order of their hashes.
+    """
 
-    def __init__(self, endings: list[tuple[int, int, int]], documents: int):
-        """``endings`` holds (ending, occurrences, distinct words) over the ``documents`` training texts."""
+    def __init__(self, endings: list[tuple[int, int, int]], frequent: list[tuple[int, int, int]], documents: int):
+        """``endings`` holds (ending, occurrences, distinct words) over the ``documents`` training
+        texts, ``frequent`` (hash, ending, occurrences) of their most frequent words."""
         ranked = sorted(endings, key=lambda e: (-e[1], e[0]))
         self.class_of = np.full(65536, CLASSES - 1, dtype=np.int32)
         self.class_of[[e[0] for e in ranked[: CLASSES - 2]]] = np.arange(1, 1 + len(ranked[: CLASSES - 2]))
@@ -75,20 +88,29 @@ class LanguageModel:
         for ending, n, words in endings:
             total[self.class_of[ending]] += n
             distinct[self.class_of[ending]] += words
-        self.class_size = total + 0.5 * (distinct + 1)
+        class_size = total + 0.5 * (distinct + 1)
+        word, ending, count = np.array(frequent, dtype=np.int64).reshape(-1, 3).T
+        order = np.argsort(word.view(np.uint64))
+        self.frequent = word.view(np.uint64)[order]
+        word_class, word_size = self.class_of[ending[order]], count[order] + 0.5
+        self.other_size = class_size - np.bincount(word_class, weights=word_size, minlength=CLASSES)
         self.documents = documents
         self.tokens = int(total.sum()) + documents
         self.size = self.tokens + 0.5 * (distinct.sum() + (documents > 0) + 1)
-        self.network = RecurrentModel(CLASSES)
+        share = np.concatenate([self.other_size / class_size, word_size / class_size[word_class]])
+        self.network = RecurrentModel(np.concatenate([np.arange(CLASSES), word_class]), share)
 
-    def classes(self, block: WordBlock) -> list[np.ndarray]:
-        """Class numbers of each text's words, and 0 for its end."""
+    def tokens_of(self, block: WordBlock, hashes: np.ndarray) -> np.ndarray:
+        """Token number of each word."""
         found = self.class_of[word_endings(block)]
-        return [np.append(found[a:b], 0) for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+            found = np.where(self.frequent[at] == hashes, CLASSES + at, found).astype(np.int32)
+        return found
 
     def score(self, texts: pa.ChunkedArray, word: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
         """Columns of SCORES; ``word`` (sorted hashes) and ``count`` give the training counts."""
-        classes, columns = [], []
+        tokens, columns = [], []
         for _, some in text_blocks(pa.table({"text": texts}).to_batches()):
             block = WordBlock(some, LOWER)
             hashes, owner = block.hashes(), block.word_text()
@@ -96,17 +118,18 @@ class LanguageModel:
             if len(word):
                 at = np.minimum(np.searchsorted(word, hashes), len(word) - 1)
                 seen = np.where(word[at] == hashes, count[at], 0)
-            mine = self.classes(block)
-            classes += mine
-            in_class = np.log10((seen + 0.5) / self.class_size[self.class_of[word_endings(block)]])
-            sums = [np.bincount(owner, weights=x, minlength=len(some)) for x in (seen > 0, np.log10((seen + 0.5) / self.size), in_class)]
+            mine = self.tokens_of(block, hashes)
+            tokens += with_ends(block, mine)
+            # what the network leaves open: which of a class's other words it is
+            among_others = np.where(mine < CLASSES, np.log10((seen + 0.5) / self.other_size[np.minimum(mine, CLASSES - 1)]), 0)
+            sums = [np.bincount(owner, weights=x, minlength=len(some)) for x in (seen > 0, np.log10((seen + 0.5) / self.size), among_others)]
             columns.append((block.n_words, *sums))
-        words, known, base, in_class = (np.concatenate(c) for c in zip(*columns, strict=True))
+        words, known, base, among_others = (np.concatenate(c) for c in zip(*columns, strict=True))
         return {
             "n_tokens": words + 1,
             "n_known": known.astype(np.int64) + (self.documents > 0),
             "base_score": base + np.log10((self.documents + 0.5) / self.size),
-            "score": in_class + self.network.score(classes) / np.log(10),
+            "score": among_others + self.network.score(tokens) / np.log(10),
         }
 
 
@@ -130,13 +153,15 @@ def score_texts(documents: DataFrame, location: str) -> DataFrame:
     words = _group_words(rows).withColumn("count", F.sum("n").over(word)).withColumn("first", F.min("part").over(word) == F.col("part"))
     words = write_run_table(words.where("count > 0").drop("n"), f"{location}/words")
     endings = words.where("first").groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    model = LanguageModel([tuple(e) for e in endings], rows.where("train").count())
+    frequent = words.where("first").orderBy(F.desc("count"), "word").limit(VOCABULARY).select("word", "ending", "count").collect()
+    model = LanguageModel([tuple(e) for e in endings], [tuple(w) for w in frequent], rows.where("train").count())
     # only about twice the sample passes the hash bound, however many documents there are
     place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11)
     bound = int(2**53 * min(1, 2 * SAMPLE_DOCUMENTS / max(1, model.documents)))
     sample = rows.where("train").where(place < bound).orderBy(place, "doc_id", "text").limit(SAMPLE_DOCUMENTS).select("text").collect()
     texts = [" ".join(r["text"].split()[:SAMPLE_WORDS]) for r in sample]
-    model.network.train(model.classes(WordBlock(texts, LOWER)) if texts else [])
+    block = WordBlock(texts, LOWER)
+    model.network.train(with_ends(block, model.tokens_of(block, block.hashes())))
 
     shared = documents.sparkSession.sparkContext.broadcast(model)
     key = documents.schema["doc_id"].dataType.simpleString()

@@ -1,6 +1,7 @@
-"""A gated recurrent network over token classes, in NumPy.
+"""A gated recurrent network over tokens, in NumPy, with a softmax factored by class.
 
-The network reads one class number per step and predicts the next one.  Texts of any
+The network reads one token number per step.  From its state it predicts the next
+token's class and, by a second softmax among the tokens of that class, the token.  Texts of any
 length run side by side in lanes; where a text ends, the next one starts in its lane with
 a fresh state.  Work is done in windows of steps, and the state at a window's end is
 where the next window starts, so a text's likelihood covers all of it.
@@ -32,14 +33,39 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _log_chance(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row at its target."""
+    top = scores.max(axis=1)
+    return scores[np.arange(len(scores)), target] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+
+
+def _softmax_error(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Gradient of each row's loss by its scores: the softmax, less one at the target."""
+    chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+    chance /= chance.sum(axis=1, keepdims=True)
+    chance[np.arange(len(chance)), target] -= 1
+    return chance
+
+
 class RecurrentModel:
-    """Gates and candidate from the class read (``read``) and the state (``state``); output weights ``out``."""
+    """Gates and candidate from the token read (``read``) and the state (``state``); output weights
+    ``out`` for classes and ``token`` for the tokens within their class.
 
-    def __init__(self, classes: int, hidden: int = 24, seed: int = 7):
+    ``class_of`` gives each token's class and ``share`` how much of its class it makes up,
+    which is its probability there where the state says nothing.
+    """
+
+    def __init__(self, class_of: np.ndarray, share: np.ndarray, hidden: int = 24, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.classes, self.hidden = classes, hidden
+        classes, self.hidden = int(class_of.max()) + 1, hidden
+        self.class_of, self.log_share = class_of.astype(np.int16), np.log(share).astype(np.float32)
+        self.members = [np.flatnonzero(class_of == c) for c in range(classes)]
+        self.place = np.zeros(len(class_of), dtype=np.int64)
+        for members in self.members:
+            self.place[members] = np.arange(len(members))
         self.weights = {
-            "read": rng.normal(0, 0.1, (classes, 3 * hidden)),
+            "token": np.zeros((len(class_of), hidden)),
+            "read": rng.normal(0, 0.1, (len(class_of), 3 * hidden)),
             "state": rng.normal(0, hidden**-0.5, (hidden, 3 * hidden)),
             "out": rng.normal(0, 0.1, (hidden, classes)),
             "bias": np.zeros(classes),
@@ -63,26 +89,41 @@ class RecurrentModel:
             states[t] = state
         return states, kept
 
+    def within_classes(self, states: np.ndarray, target: np.ndarray):
+        """For each class of several tokens: the steps whose target is in it, its tokens, their scores
+        at these steps, and the target's place among them."""
+        classes = self.class_of[target]
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(self.members) + 1))
+        for c in np.flatnonzero(np.diff(ends)):
+            steps, members = order[ends[c] : ends[c + 1]], self.members[c]
+            if len(members) > 1:
+                scores = states[steps] @ self.weights["token"][members].T + self.log_share[members]
+                yield steps, members, scores, self.place[target[steps]]
+
     def log_likelihood(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log probability of each target class."""
-        scores = states.reshape(-1, self.hidden) @ self.weights["out"] + self.weights["bias"]
-        top = scores.max(axis=1)
-        total = np.log(np.exp(scores - top[:, None]).sum(axis=1)) + top
-        return (scores[np.arange(len(scores)), target.ravel()] - total).reshape(target.shape)
+        """Natural log probability of each target token: of its class, and of the token within it."""
+        flat, tokens = states.reshape(-1, self.hidden), target.ravel()
+        found = _log_chance(flat @ self.weights["out"] + self.weights["bias"], self.class_of[tokens])
+        for steps, _, scores, place in self.within_classes(flat, tokens):
+            found[steps] += _log_chance(scores, place)
+        return found.reshape(target.shape)
 
     def gradients(self, read, target, fresh, used, state):
         """Gradients of the mean loss over one window, and the state at its end."""
         h, w = self.hidden, self.weights
         states, kept = self.run(read, fresh, state, keep=True)
-        flat = states.reshape(-1, h)
-        scores = flat @ w["out"] + w["bias"]
-        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-        chance /= chance.sum(axis=1, keepdims=True)
-        chance[np.arange(len(chance)), target.ravel()] -= 1
-        chance *= used.reshape(-1, 1) / max(1, used.sum())
+        flat, tokens = states.reshape(-1, h), target.ravel()
+        weight = used.reshape(-1, 1) / max(1, used.sum())
+        error = _softmax_error(flat @ w["out"] + w["bias"], self.class_of[tokens]) * weight
         found = {k: np.zeros_like(v) for k, v in w.items()}
-        found["out"], found["bias"] = flat.T @ chance, chance.sum(axis=0)
-        from_output = (chance @ w["out"].T).reshape(states.shape)
+        found["out"], found["bias"] = flat.T @ error, error.sum(axis=0)
+        from_output = error @ w["out"].T
+        for steps, members, scores, place in self.within_classes(flat, tokens):
+            error = _softmax_error(scores, place) * weight[steps]
+            found["token"][members] = error.T @ flat[steps]
+            from_output[steps] += error @ w["token"][members]
+        from_output = from_output.reshape(states.shape)
         later = np.zeros_like(state)
         for t in reversed(range(len(read))):
             before, reset, update, new = kept[t]
@@ -100,7 +141,7 @@ class RecurrentModel:
         return found, states[-1]
 
     def train(self, texts: list[np.ndarray], passes: int = 4, rate: float = 0.01, lanes: int = 64) -> None:
-        """Truncated back-propagation with Adam over texts of class numbers, each ending with class 0."""
+        """Truncated back-propagation with Adam over texts of token numbers, each ending with token 0."""
         if not texts:
             return
         read, target, fresh, used, _ = self._laid_out(texts, lanes)
@@ -132,7 +173,7 @@ class RecurrentModel:
         return read, target, fresh, used, (lane, start)
 
     def score(self, texts: list[np.ndarray], lanes: int = 256) -> np.ndarray:
-        """Natural log-likelihood of each whole text of class numbers."""
+        """Natural log-likelihood of each whole text of token numbers."""
         if not texts:
             return np.zeros(0)
         read, target, fresh, used, (lane, start) = self._laid_out(texts, lanes)

@@ -10,10 +10,11 @@ from ashpanel.llm.recurrent import RecurrentModel
 
 
 def test_gradients_equal_differences():
-    model = RecurrentModel(5, hidden=4)
+    model = RecurrentModel(np.array([0, 1, 2, 1, 2, 2]), np.array([1, 0.3, 0.2, 0.7, 0.5, 0.3]), hidden=4)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     rng = np.random.default_rng(1)
-    read, target = rng.integers(0, 5, (2, 6, 3))
+    model.weights["token"] = rng.normal(size=(6, 4))
+    read, target = rng.integers(0, 6, (2, 6, 3))
     fresh = np.zeros((6, 3), dtype=bool)
     fresh[0], fresh[3, 1] = True, True
     used, state = np.ones((6, 3)), np.zeros((3, 4))
@@ -38,8 +39,16 @@ def test_gradients_equal_differences():
         weight[place] = kept
 
 
+def test_probabilities_of_all_tokens_sum_to_one():
+    model, rng = RecurrentModel(np.array([0, 1, 1, 2, 2, 2]), np.array([1, 0.9, 0.1, 0.2, 0.2, 0.6])), np.random.default_rng(3)
+    model.weights["token"] = rng.normal(size=(6, 24)).astype(np.float32)
+    state = rng.uniform(-1, 1, 24)
+    assert abs(np.exp(model.log_likelihood(np.tile(state, (6, 1)), np.arange(6))).sum() - 1) < 1e-6
+
+
 def test_a_text_scores_the_same_alone_and_in_lanes():
-    model, rng = RecurrentModel(9), np.random.default_rng(2)
+    model, rng = RecurrentModel(np.arange(9) // 2, np.array([0.5] * 8 + [1])), np.random.default_rng(2)
+    model.weights["token"] = rng.normal(size=(9, 24)).astype(np.float32)
     texts = [np.append(rng.integers(1, 9, n), 0) for n in [0, 1, 5, 33, 200, 64, 31]]
     together = model.score(texts, lanes=2)
     assert np.allclose(together, [model.score([t])[0] for t in texts], atol=1e-3)
