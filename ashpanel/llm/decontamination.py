@@ -6,6 +6,7 @@ Windows of template words are hashed and joined with the benchmark's; a document
 shares enough consecutive windows with an item has the item.  Where the template has
 placeholders, each value of the item must stand for one value throughout the document's
 copy, as it does in a re-worded question but not in text that only looks alike.
+Windows with few literal words, as in a row of numbers, are hashed as they are written.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ WINDOW = 8
 SHARED_WINDOWS = 6
 """Windows (13 consecutive words) that a document must share with an item, or all of a shorter item."""
 LEAST_WORDS = 4
-"""Literal words that a window must have; windows made of placeholders match too much."""
+"""Words that an item must have, and literal words that a window must have to match as a template:
+windows made of placeholders match too much, so they must have the item's own values."""
 BROADCAST_WINDOWS = 2_000_000
 """Benchmarks with up to this many windows (16 bytes each) are sent to every executor."""
 
@@ -46,11 +48,20 @@ def is_slot(word: Column) -> Column:
     return word.rlike(r"[\x01\x02\p{N}]")
 
 
-def _windows(words: str, length: str) -> Column:
-    """Hash and place of every window of ``length`` words in the array column ``words``."""
+def _with_words(table: DataFrame, text: str) -> DataFrame:
+    """Add the words of a text column as a template and as written, and which are placeholders (null: none)."""
+    table = table.withColumn("words", template_words(F.col(text))).withColumn("written", _words(F.lower(text)))
+    return table.withColumn("slots", F.when(F.col("words") != F.col("written"), F.transform("words", is_slot)))
+
+
+def _windows(length: str) -> Column:
+    """Hash and place of every window of ``length`` words; those poor in literal words are hashed as written."""
+    places = f"if(size(words) >= {length}, sequence(1, size(words) - {length} + 1), array())"
+    template, written = (f"xxhash64(slice({w}, i, {length}))" for w in ("words", "written"))
+    rich = f"size(array_remove(slice(slots, i, {length}), true)) >= {LEAST_WORDS}"
     return F.expr(
-        f"transform(if(size({words}) >= {length}, sequence(1, size({words}) - {length} + 1), array()), "
-        f"i -> struct(xxhash64(slice({words}, i, {length})) AS hash, i AS place))"
+        f"if(slots IS NULL, transform({places}, i -> struct({template} AS hash, i AS place, true AS rich)), "
+        f"transform({places}, i -> struct(if({rich}, {template}, {written}) AS hash, i AS place, {rich} AS rich)))"
     )
 
 
@@ -59,24 +70,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text.  ``reworded`` tells
     that numbers, names or units differ from the item's.  Null and empty texts hold
-    nothing, and items under LEAST_WORDS literal words are never found.  Rows without a
+    nothing, and items under LEAST_WORDS words are never found.  Rows without a
     doc_id are not reported; rows that share one are reported together.  Other columns
     are ignored; an empty table on either side gives no rows.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text IS NOT NULL").distinct()
-    items = items.withColumn("item_words", template_words(F.col("item_text")))
-    items = items.withColumn("length", F.least(F.size("item_words"), F.lit(WINDOW)))
-    items = items.where(F.col("length") >= LEAST_WORDS).withColumn("item_windows", F.size("item_words") - F.col("length") + 1)
-    windows = items.select("item_id", "item_text", "length", "item_windows", "item_words", F.explode(_windows("item_words", "length")).alias("w"))
-    literal = F.size(F.filter(F.expr("slice(item_words, w.place, length)"), lambda x: ~is_slot(x))) >= LEAST_WORDS
-    windows = windows.where(literal).select(
-        F.col("w.hash").alias("hash"), "length", "item_id", F.xxhash64("item_text").alias("item_hash"),
-        F.col("w.place").alias("item_place"), "item_windows",
+    items = _with_words(items, "item_text").withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    items = items.where(F.col("length") >= LEAST_WORDS).withColumn("item_windows", F.size("words") - F.col("length") + 1)
+    items = items.withColumn("item_hash", F.xxhash64("item_text")).withColumn("w", _windows("length"))
+    # a re-worded copy shares only the windows that match as templates
+    needed = F.least(F.lit(SHARED_WINDOWS), "item_windows") - F.size(F.filter("w", lambda w: ~w["rich"]))
+    windows = items.withColumn("needed", F.greatest(F.lit(1), needed)).select("length", "item_id", "item_hash", "item_windows", "needed", F.explode("w").alias("w"))
+    windows = windows.select(
+        "length", "item_id", "item_hash", "item_windows", "needed", F.col("w.hash").alias("hash"), F.col("w.place").alias("item_place"), "w.rich"
     )
     size, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
 
-    words = documents.select("doc_id", template_words(F.col("text")).alias("words")).where("doc_id IS NOT NULL AND words IS NOT NULL")
-    found = [words.select("doc_id", F.lit(n).alias("length"), F.explode(_windows("words", str(n))).alias("w")) for n in sorted(lengths) or [WINDOW]]
+    words = _with_words(documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL"), "text")
+    found = [words.select("doc_id", F.lit(n).alias("length"), F.explode(_windows(str(n))).alias("w")) for n in sorted(lengths) or [WINDOW]]
     in_documents = found[0]
     for more in found[1:]:
         in_documents = in_documents.unionByName(more)
@@ -84,18 +95,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = F.broadcast(windows) if size <= BROADCAST_WINDOWS else windows
     hits = in_documents.join(known, ["hash", "length"])
     # windows of one copy stand at one distance from their place in the item
-    copies = hits.groupBy("doc_id", "item_id", "item_hash", "item_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.count_distinct("item_place").alias("shared_windows"), F.min("item_place").alias("first"), F.max("item_place").alias("last"), F.first("length").alias("length")
+    copies = hits.groupBy("doc_id", "item_id", "item_hash", "item_windows", "needed", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+        F.count_distinct("item_place").alias("shared_windows"), F.count_distinct(F.when(F.col("rich"), F.col("item_place"))).alias("templates"),
+        F.min("item_place").alias("first"), F.max("item_place").alias("last"), F.first("length").alias("length"),
     )
-    copies = copies.where(F.col("shared_windows") >= F.least(F.lit(SHARED_WINDOWS), F.col("item_windows")))
+    copies = copies.where((F.col("shared_windows") >= F.least(F.lit(SHARED_WINDOWS), "item_windows")) | (F.col("templates") >= F.col("needed")))
 
     # only copies of items with placeholders need their texts compared
-    slotted = items.withColumn("item_hash", F.xxhash64("item_text")).select("item_id", "item_hash", "item_text", "item_words", F.exists("item_words", is_slot).alias("slotted"))
+    slotted = items.select("item_id", "item_hash", F.col("words").alias("item_words"), F.col("written").alias("item_written"), F.exists("words", is_slot).alias("slotted"))
     keys = copies["item_id"].eqNullSafe(slotted["item_id"]) & (copies["item_hash"] == slotted["item_hash"])
     copies = copies.join(slotted, keys).drop(slotted["item_id"]).drop(slotted["item_hash"])
     plain = copies.where("NOT slotted").withColumn("reworded", F.lit(False))
-    texts = documents.select("doc_id", "text")
-    checked = copies.where("slotted").join(texts, "doc_id").withColumn("pairs", _slot_pairs())
+    checked = _compared(copies.where("slotted").join(documents.select("doc_id", "text"), "doc_id"))
     values = F.array_distinct("pairs")
     one_each = F.size(values) == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     checked = checked.where(one_each).withColumn("reworded", F.exists("pairs", lambda p: p["item"] != p["doc"]))
@@ -104,12 +115,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _slot_pairs() -> Column:
-    """Values that stand at the same placeholder in the item and in the document's copy."""
-    item, doc = _words(F.lower("item_text")), _words(F.lower("text"))
-    places = F.sequence("first", F.col("last") + F.col("length") - 1)
-    slots = F.filter(places, lambda i: is_slot(F.element_at("item_words", i)))
-    return F.transform(slots, lambda i: F.struct(F.get(item, i - 1).alias("item"), F.get(doc, i + F.col("shift") - 1).alias("doc")))
+def _compared(copies: DataFrame) -> DataFrame:
+    """Copies that share enough windows word by word, with ``pairs``: the values at the same placeholder in item and document.
+
+    Here windows of placeholders count too.  Where the windows found by hash are enough, the
+    pairs are those within them, else those within all shared windows.
+    """
+    copies = copies.withColumn("doc_words", template_words(F.col("text"))).withColumn("doc_written", _words(F.lower("text")))
+
+    def same(word: Column, place: Column) -> Column:
+        there = place + F.col("shift")
+        filled = is_slot(word) & (word == F.get("doc_words", there))
+        return F.coalesce(filled | (F.get("item_written", place) == F.get("doc_written", there)), F.lit(False))
+
+    copies = copies.withColumn("same", F.transform("item_words", same))
+    shared = F.filter(F.sequence(F.lit(1), "item_windows"), lambda i: ~F.array_contains(F.slice("same", i, F.col("length")), False))
+    enough = F.least(F.lit(SHARED_WINDOWS), "item_windows")
+    copies = copies.withColumn("shared", shared).where(F.size("shared") >= enough)
+    by_hash = F.col("shared_windows") >= enough
+    copies = copies.withColumn("first", F.when(by_hash, F.col("first")).otherwise(F.array_min("shared")))
+    copies = copies.withColumn("last", F.when(by_hash, F.col("last")).otherwise(F.array_max("shared")))
+    copies = copies.withColumn("shared_windows", F.greatest("shared_windows", F.size("shared")))
+    slots = F.filter(F.sequence("first", F.col("last") + F.col("length") - 1), lambda i: is_slot(F.element_at("item_words", i)))
+    pair = F.transform(slots, lambda i: F.struct(F.get("item_written", i - 1).alias("item"), F.get("doc_written", i + F.col("shift") - 1).alias("doc")))
+    return copies.withColumn("pairs", pair)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,18 @@ def test_copies_and_reworded_questions(spark):
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+# made-up questions
+def test_items_with_many_numbers(spark):
+    series, primes = "What is the next term: 2, 4, 8, 16, 32, 64, 128, 256, 512", "Which of these numbers is prime: 4, 6, 8, 9, 11, 12"
+    rows = [
+        (1, f"Some text. {series} and more."), (2, primes), (3, "so compute 12 + 35 * 4 now"), (4, series.replace("2, 4, 8, 16", "3, 5, 9, 17")),
+        (5, "What is the next term: 2, 4, 8 and so on, until nothing is left to add"), (6, "compute 13 + 35 * 4"), (7, "1 2 3 4 5 6 7 8 9 10"), (8, "1 2 3 4 5 6 7 8 9 11"),
+    ]
+    items = [(1, series), (2, primes), (3, "Compute 12 + 35 * 4"), (4, "1 2 3 4 5 6 7 8 9 10")]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(1, 1, False), (2, 2, False), (3, 3, False), (4, 1, True), (7, 4, False)}
+
+
 def test_template(spark):
     row = spark.range(1).select(template_words(F.lit("Then Ann Lee ran 3.5 km, not 7miles.")).alias("w")).first()
     assert row.w == ["then", "\x01", "\x01", "ran", "0", "0", "\x02", "not", "0\x02"]
