@@ -7,6 +7,8 @@ shares enough consecutive windows with an item has the item.  Where the template
 placeholders, each value of the item must stand for one value throughout the document's
 copy, as it does in a re-worded question but not in text that only looks alike.
 Windows with few literal words, as in a row of numbers, are hashed as they are written.
+Names are told by their capitals, which a copy may have changed, so windows with names
+are hashed a second time with the names as lower-case words.
 """
 
 from __future__ import annotations
@@ -28,13 +30,14 @@ UNITS = "km|kg|cm|mm|mg|ml|kb|mb|gb|lb|lbs|oz|ft|mph|kmh|hours?|minutes?|seconds
 NAME, UNIT, NUMBER = "\x01", "\x02", "0"
 
 
-def template_words(text: Column) -> Column:
-    """Lower-case words of a text with placeholders for names, units and numbers.
+def template_words(text: Column, names: bool = True) -> Column:
+    """Lower-case words of a text with placeholders for names (unless ``names`` is false), units and numbers.
 
     A capitalised word after a lower-case letter or comma and a space is a name; at the
     start of a sentence it is an ordinary word.
     """
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},] )\p{Lu}\p{Ll}+", NAME)
+    if names:
+        text = F.regexp_replace(text, r"(?<=[\p{Ll},] )\p{Lu}\p{Ll}+", NAME)
     text = F.regexp_replace(F.lower(text), r"(?<=\p{N} ?)(?:" + UNITS + r")(?!\p{L})", UNIT)
     return _words(F.regexp_replace(text, r"\p{N}+", NUMBER))
 
@@ -49,20 +52,43 @@ def is_slot(word: Column) -> Column:
 
 
 def _with_words(table: DataFrame, text: str) -> DataFrame:
-    """Add the words of a text column as a template and as written, and which are placeholders (null: none)."""
+    """Add the words of a text column as a template, with names as lower-case words (``lowered``), and as written.
+
+    ``slots`` and ``lowered_slots`` tell which words of the first two are placeholders (null: none).
+    """
     table = table.withColumn("words", template_words(F.col(text))).withColumn("written", _words(F.lower(text)))
-    return table.withColumn("slots", F.when(F.col("words") != F.col("written"), F.transform("words", is_slot)))
+    table = table.withColumn("lowered", template_words(F.col(text), names=False))
+    table = table.withColumn("slots", F.when(F.col("words") != F.col("written"), F.transform("words", is_slot)))
+    return table.withColumn("lowered_slots", F.when(F.col("lowered") != F.col("written"), F.transform("lowered", is_slot)))
 
 
 def _windows(length: str) -> Column:
-    """Hash and place of every window of ``length`` words; those poor in literal words are hashed as written."""
+    """Hash and place of every window of ``length`` words; those poor in literal words are hashed as written.
+
+    A window with names has a second hash, with the names as lower-case words.
+    """
     places = f"if(size(words) >= {length}, sequence(1, size(words) - {length} + 1), array())"
-    template, written = (f"xxhash64(slice({w}, i, {length}))" for w in ("words", "written"))
-    rich = f"size(array_remove(slice(slots, i, {length}), true)) >= {LEAST_WORDS}"
-    return F.expr(
-        f"if(slots IS NULL, transform({places}, i -> struct({template} AS hash, i AS place, true AS rich)), "
-        f"transform({places}, i -> struct(if({rich}, {template}, {written}) AS hash, i AS place, {rich} AS rich)))"
-    )
+    named = f"filter({places}, i -> slice(words, i, {length}) != slice(lowered, i, {length}))"
+
+    def hashed(places: str, words: str, slots: str) -> str:
+        template, written = (f"xxhash64(slice({w}, i, {length}))" for w in (words, "written"))
+        rich = f"size(array_remove(slice({slots}, i, {length}), true)) >= {LEAST_WORDS}"
+        return (
+            f"if({slots} IS NULL, transform({places}, i -> struct({template} AS hash, i AS place, true AS rich)), "
+            f"transform({places}, i -> struct(if({rich}, {template}, {written}) AS hash, i AS place, {rich} AS rich)))"
+        )
+
+    first = hashed(places, "words", "slots")
+    return F.expr(f"if(words = lowered, {first}, concat({first}, {hashed(named, 'lowered', 'lowered_slots')}))")
+
+
+def _opening(length: Column) -> Column:
+    """The first window of an item with placeholders as it is within a sentence, where a capital makes its first word a name."""
+    first = F.slice(template_words(F.concat(F.lit("a "), "item_text")), 2, 1)
+    window = F.concat(first, F.slice("words", 2, length - 1))
+    rich = F.size(F.filter(window, lambda w: ~is_slot(w))) >= LEAST_WORDS
+    opening = F.array(F.struct(F.xxhash64(window).alias("hash"), F.lit(1).alias("place"), F.lit(True).alias("rich")))
+    return F.when(F.col("slots").isNotNull() & rich, opening).otherwise(F.array())
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -79,8 +105,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.where(F.col("length") >= LEAST_WORDS).withColumn("item_windows", F.size("words") - F.col("length") + 1)
     items = items.withColumn("item_hash", F.xxhash64("item_text")).withColumn("w", _windows("length"))
     # a re-worded copy shares only the windows that match as templates
-    needed = F.least(F.lit(SHARED_WINDOWS), "item_windows") - F.size(F.filter("w", lambda w: ~w["rich"]))
-    windows = items.withColumn("needed", F.greatest(F.lit(1), needed)).select("length", "item_id", "item_hash", "item_windows", "needed", F.explode("w").alias("w"))
+    poor = F.array_distinct(F.transform(F.filter("w", lambda w: ~w["rich"]), lambda w: w["place"]))
+    needed = F.greatest(F.lit(1), F.least(F.lit(SHARED_WINDOWS), "item_windows") - F.size(poor))
+    windows = items.withColumn("needed", needed).withColumn("w", F.concat("w", _opening(F.col("length")))).select("length", "item_id", "item_hash", "item_windows", "needed", F.explode("w").alias("w"))
     windows = windows.select(
         "length", "item_id", "item_hash", "item_windows", "needed", F.col("w.hash").alias("hash"), F.col("w.place").alias("item_place"), "w.rich"
     )

@@ -37,6 +37,20 @@ def test_items_with_many_numbers(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(1, 1, False), (2, 2, False), (3, 3, False), (4, 1, True), (7, 4, False)}
 
 
+# made-up questions
+def test_copies_with_other_capitals(spark):
+    short, named = "What is the name of it", "What does a ticket from Rome to Paris cost"
+    rows = [
+        (1, f"some text. {QUESTION.lower()}"), (2, QUESTION.upper()), (3, QUESTION.lower().replace("120", "75")), (4, f"the quiz asked {short} and more"),
+        (5, f"the quiz asked {named.replace('Rome', 'Oslo')}"), (6, f"the quiz asked {named.lower()}"), (7, "the quiz asked Where is the name of it"),
+        (8, f"the quiz asked {named.replace('What', 'Whom')}"),
+    ]
+    items = [(1, QUESTION), (2, short), (3, named)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = {(1, 1, False), (2, 1, False), (3, 1, True), (4, 2, False), (5, 3, True), (6, 3, False)}
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == expected
+
+
 def test_template(spark):
     row = spark.range(1).select(template_words(F.lit("Then Ann Lee ran 3.5 km, not 7miles.")).alias("w")).first()
     assert row.w == ["then", "\x01", "\x01", "ran", "0", "0", "\x02", "not", "0\x02"]
