@@ -1,10 +1,10 @@
 """Licence scan: which licence notices the paragraphs of a text give.
 
-Each paragraph (a line) is scored by a logistic regression over hashed words and word
+Each line, and each passage of template words that runs over neighbouring lines, is scored by a logistic regression over hashed words and word
 pairs, trained on the notices in TEMPLATES, on altered copies of them, and on other prose
-for the class of unknown paragraphs.  Its probabilities are calibrated on copies kept out
-of training.  A paragraph that is probably a notice is confirmed by comparing its words
-with the family's templates.
+for the class of unknown ones.  Its probabilities are calibrated on copies kept out
+of training.  One that is probably a notice is confirmed by comparing its words with the
+templates, and gives every family that is confirmed by words of its own.
 """
 
 from __future__ import annotations
@@ -58,6 +58,8 @@ FEATURES = 1 << 15
 LEAST_PROBABILITY = 0.5
 LEAST_LIKENESS = 0.75
 """Share of a template's words, in order of pairs, that a confirmed paragraph must have."""
+LONGEST_GAP = 6
+"""Words from one pair of template words to the next in a passage over several lines."""
 
 
 def _features(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,6 +105,9 @@ class NoticeClassifier:
             chance = _softmax(x[~held_out] @ weight)
             weight += 0.5 * (x[~held_out].T @ (truth[~held_out] - chance) / 20 - 0.002 * weight)
         self.weights[used] = weight
+        self.known = np.zeros(FEATURES + 1, dtype=bool)
+        for notice in sum(TEMPLATES.values(), []):
+            self.known[_features(WordBlock([notice], PLAIN))[2][:-1]] = True
         # calibration: the sharpness with which held-out copies are most likely
         scores = x[held_out] @ weight
         likely = {s: np.log(_softmax(s * scores)[np.arange(held_out.sum()), labels[held_out]] + 1e-12).sum() for s in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0)}
@@ -125,20 +130,61 @@ class NoticeClassifier:
         if not len(block.start):
             return found
         first, words, pairs = _features(block)
-        score = np.add.reduceat(self.weights[words] + self.weights[pairs], first)
-        length = np.diff(np.append(first, len(words)))
-        chance = _softmax(self.sharpness * score / np.sqrt(length)[:, None])
         owner = block.word_text()
         points = np.concatenate([[0], np.cumsum((block.bytes & 0xC0) != 0x80)])
-        for i in np.flatnonzero(1 - chance[:, 0] >= LEAST_PROBABILITY):
-            text = owner[first[i]]
-            start, end = (int(points[p] - points[block.text_start[text]]) for p in (block.start[first[i]], block.end[first[i] + length[i] - 1]))
-            said = _pairs(texts[text][start:end])
-            best = max(range(1, len(self.families)), key=lambda k: (self._likeness(said, k), chance[i, k]))
-            likeness = self._likeness(said, best)
-            if likeness >= LEAST_LIKENESS:
-                found[text].append({"start": start, "end": end, "family": self.families[best], "probability": float(1 - chance[i, 0]), "likeness": likeness})
-        return found
+        lines = (first, np.append(first[1:], len(words)), self.weights[words] + self.weights[pairs])
+        given: list[set] = [set() for _ in texts]
+        for begin, stop, score in (lines, self._passages(block, words)):
+            if not len(begin):
+                continue
+            # the last word's row closes the last range
+            ranges = np.stack([begin, stop], axis=1).ravel()
+            total = np.add.reduceat(np.concatenate([score, np.zeros((1, score.shape[1]), dtype=score.dtype)]), ranges)[::2]
+            chance = _softmax(self.sharpness * total / np.sqrt(stop - begin)[:, None])
+            for i in np.flatnonzero(1 - chance[:, 0] >= LEAST_PROBABILITY):
+                text = owner[begin[i]]
+                start, end = (int(points[p] - points[block.text_start[text]]) for p in (block.start[begin[i]], block.end[stop[i] - 1]))
+                for family, likeness in self._confirmed(_pairs(texts[text][start:end]), chance[i]):
+                    # a passage adds only what its lines did not give
+                    if score is lines[2] or not any(f == family and start < e and s < end for s, e, f in given[text]):
+                        given[text].add((start, end, family))
+                        found[text].append({"start": start, "end": end, "family": family, "probability": float(1 - chance[i, 0]), "likeness": likeness})
+        return [sorted(notices, key=lambda n: (n["start"], n["end"])) for notices in found]
+
+    def _passages(self, block: WordBlock, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and end word of each passage of template words over neighbouring lines, and the scores of all words.
+
+        A blank line ends a passage.
+        """
+        hashes, owner = block.hashes(), block.word_text()
+        lines = np.cumsum(block.bytes == 10)[block.start]
+        joined = (np.diff(lines) <= 1) & (owner[1:] == owner[:-1])
+        pairs = np.full(len(words), -1, dtype=np.int64)
+        pairs[:-1][joined] = (mix(hashes[:-1] * np.uint64(3) + hashes[1:])[joined] % np.uint64(FEATURES)).astype(np.int64)
+        paragraph = np.concatenate([[0], np.cumsum(~joined)])
+        at = np.flatnonzero(self.known[pairs])
+        cuts = np.flatnonzero((np.diff(at) > LONGEST_GAP) | (np.diff(paragraph[at]) > 0)) + 1
+        begin, stop = at[np.concatenate([[0], cuts])] if len(at) else at, at[np.append(cuts - 1, -1)] + 2 if len(at) else at
+        several = lines[begin] < lines[stop - 1]
+        begin, stop = begin[several], stop[several]
+        inside = np.zeros(len(words) + 1, dtype=np.int64)
+        np.add.at(inside, begin, 1)
+        np.add.at(inside, stop, -1)
+        inside = np.flatnonzero(np.cumsum(inside)[:-1])
+        score = np.zeros((len(words), len(self.families)), dtype=np.float32)
+        score[inside] = self.weights[words[inside]] + self.weights[pairs[inside]]
+        return begin, stop, score
+
+    def _confirmed(self, said: set, chance: np.ndarray) -> list[tuple[str, float]]:
+        """Families whose templates the words have, likeliest first; each has words that no family before it explains."""
+        ranked = sorted(((self._likeness(said, k), chance[k], k) for k in range(1, len(self.families))), reverse=True)
+        confirmed, explained = [], set()
+        for likeness, _, k in ranked:
+            templates = [t for t in self.templates[self.families[k]] if len(said & t) / len(t) >= LEAST_LIKENESS]
+            if any((said & t) - explained for t in templates):
+                confirmed.append((self.families[k], likeness))
+                explained = explained.union(*self.templates[self.families[k]])
+        return confirmed
 
     def _likeness(self, said: set, family: int) -> float:
         return max(len(said & t) / len(t) for t in self.templates[self.families[family]])

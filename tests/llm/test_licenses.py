@@ -33,6 +33,22 @@ def test_place_of_a_notice(model):
     assert text[notice["start"] : notice["end"]].strip(". ") == "Released under the MIT License"
 
 
+# made-up files with common notices
+def test_wrapped_notices_and_several_in_a_line(model):
+    header = """# tool.py
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License."""
+    texts = [
+        header, "The map was drawn by hand and is now released\nunder the MIT\nLicense. It shows the coast.",
+        "Licensed under the MIT license or licensed under the Apache License, Version 2.0.", "Released under\n\nthe MIT License", "It was released under", "the MIT License",
+        "Released under the MIT License. All rights reserved.",
+    ]
+    found = [sorted(n["family"] for n in notices) for notices in model.notices(texts)]
+    assert found == [["gpl"], ["mit"], ["apache-2.0", "mit"], [], [], [], ["all-rights-reserved", "mit"]]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "All rights reserved."), (3, "All rights reserved."), (4, "word " * 50_000 + "\nReleased under the MIT License."), (None, "x")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("families", F.lit(1))
