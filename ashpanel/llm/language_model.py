@@ -4,12 +4,15 @@ A word's probability is that of its class, given all that came before in the tex
 its probability within the class.  Classes are the most frequent word endings.  Within
 a class the recurrent model tells the most frequent words apart, and takes the others
 together; one of these then has its share of them in the corpus.  The counts cover every training
-document and are matched to the documents' words by joins; only the recurrent weights
-are fitted on a bounded sample.
+document and are matched to the documents' words by joins.  The recurrent weights start
+from a fit on a sample; then every partition learns from all its training texts, and the
+weights are averaged.
 """
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +28,11 @@ CLASSES = 64
 VOCABULARY = 1000
 """Most frequent words that the recurrent model knows one by one."""
 SAMPLE_DOCUMENTS = 400
-"""Training documents on which the recurrent weights are fitted."""
+"""Training documents on which the recurrent weights are first fitted, before all are learned from."""
 SAMPLE_WORDS = 1000
-"""Words of each sampled document that are used."""
+"""Words of each sampled document that are used in the first fit."""
+RATE = 0.002
+"""Learning rate of the pass over all training texts."""
 GROUP_BITS = 12
 """Documents are scored in groups of 2 ** GROUP_BITS neighbouring rows."""
 
@@ -133,6 +138,40 @@ class LanguageModel:
         }
 
 
+def learn_from_all(rows: DataFrame, model: LanguageModel) -> int:
+    """Train the model's network on the whole texts of ``rows``, each partition for itself, and average by tokens.
+
+    Gives the number of tokens learned from.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def learned(batches):
+        network, seen = copy.deepcopy(shared.value.network), 0
+        for _, texts in text_blocks(batches):
+            block = WordBlock(texts, LOWER)
+            tokens = with_ends(block, shared.value.tokens_of(block, block.hashes()))
+            network.train(tokens, passes=1, rate=RATE)
+            seen += sum(map(len, tokens))
+        if seen:
+            flat = np.concatenate([w.ravel() for w in network.weights.values()])
+            yield pa.RecordBatch.from_pydict({"seen": pa.array([seen], pa.int64()), "weights": pa.array([flat.tobytes()], pa.binary())})
+
+    def weighted(row):
+        return row["seen"], row["seen"] * np.frombuffer(row["weights"], dtype=np.float32).astype(np.float64)
+
+    def add(a, b):
+        return a[0] + b[0], a[1] + b[1]
+
+    found = rows.select("text").mapInArrow(learned, "seen long, weights binary")
+    seen, total = found.rdd.map(weighted).treeAggregate((0, 0.0), add, add)
+    if seen:
+        start = 0
+        for name, weight in model.network.weights.items():
+            model.network.weights[name] = (total[start : start + weight.size] / seen).astype(np.float32).reshape(weight.shape)
+            start += weight.size
+    return seen
+
+
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -162,6 +201,7 @@ def score_texts(documents: DataFrame, location: str) -> DataFrame:
     texts = [" ".join(r["text"].split()[:SAMPLE_WORDS]) for r in sample]
     block = WordBlock(texts, LOWER)
     model.network.train(with_ends(block, model.tokens_of(block, block.hashes())))
+    learn_from_all(rows.where("train"), model)
 
     shared = documents.sparkSession.sparkContext.broadcast(model)
     key = documents.schema["doc_id"].dataType.simpleString()

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from ashpanel.llm.language_model import document_scores, score_texts
+from ashpanel.llm.language_model import LanguageModel, document_scores, learn_from_all, score_texts
 from ashpanel.llm.recurrent import RecurrentModel
 
 
@@ -89,6 +89,15 @@ def test_base_scores_and_odd_rows(spark, scratch):
     assert score_texts(frame.limit(0), scratch).count() == 0
 
 
+# made-up texts, more and longer ones than the first fit takes
+def test_learns_from_every_word(spark):
+    texts = ["on in " * 700] * 450
+    model = LanguageModel([(1, 10, 1)], [], 450)
+    before = model.network.weights["bias"].copy()
+    assert learn_from_all(spark.createDataFrame([(t,) for t in texts], "text string"), model) == 450 * 1401
+    assert not np.allclose(before, model.network.weights["bias"])
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, data_root):
     path = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{path}/documents.parquet").collect()}
