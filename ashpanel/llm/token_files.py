@@ -9,7 +9,9 @@ documents skips the rest of the file, and a full read deals the stripes out to t
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -36,11 +38,17 @@ ORC_OPTIONS = {
 }
 
 
+# Latin letters (but for U+0130, which two characters replace in lower case), then punctuation (but for apostrophes).
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+
+
 class WordIds(dict):
     """The token ids of each word as little-endian 32-bit integers, encoded when first asked for.
 
-    Only for tokenizers that drop white space: then no token reaches over it, and the ids
-    of a text are those of its words.
+    Only for tokenizers that drop white space and case, and part letters from other
+    characters: then no token reaches over these places, and the ids of a text are those of
+    its words.  Runs of Latin letters go straight to the tokenizer's model, which takes a
+    quarter of the time.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -49,14 +57,25 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # in a text, the strings of control tokens are ordinary text
         self.tokenizer.encode_special_tokens = True
-        if self._encode("a b") != self._encode("a") + self._encode("b"):
-            raise ValueError(f"{tokenizer_file} keeps white space in its tokens")
+        self.model = self.tokenizer.model
+        if self._encode("It, IS") != self._encode("it") + self._encode(",") + self._encode("is"):
+            raise ValueError(f"{tokenizer_file} minds case, or has tokens that reach over white space or punctuation")
+        # each letter as the model sees it, after the tokenizer's own normalisation
+        normal, parts = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {i: parts(normal(chr(i)))[0][0] for i in range(0x250) if LATIN_WORD(chr(i))}
 
     def _encode(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<i4").tobytes()
+        return array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        latin = LATIN_WORD(word)
+        lower = latin and latin[1].lower()
+        if not latin:
+            ids = self._encode(word)
+        elif word == lower:
+            ids = array("i", [token.id for token in self.model.tokenize(word.translate(self.letters))]).tobytes()
+        else:
+            ids = self[lower] + (self[latin[2]] if latin[2] else b"")
         if len(word) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
                 self.clear()

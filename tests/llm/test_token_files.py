@@ -31,8 +31,8 @@ def expected(rows, encode):
 
 def test_ids_of_words_are_the_ids_of_the_text(encode):
     words, draw = WordIds(VOCABULARY), random.Random(5)
-    parts = ["House", " ", "  ", "\n", "\t", "'", "'s", "12", "!", "é", "é", "̈", "\x1c", " ", " ", "Σ", "İ", "<|endoftext|>", "中文", "👍🏽", "s"]
-    for _ in range(3000):
+    parts = ["House", "ƻ", "Él.,", "ÇA?", "ǅ", "ß", "µ", ".", " ", "  ", "\n", "\t", "'", "'s", "12", "!", "é", "é", "̈", "\x1c", " ", " ", "Σ", "İ", "<|endoftext|>", "中文", "👍🏽", "s"]
+    for _ in range(5000):
         text = "".join(draw.choices(parts, k=draw.randrange(12)))
         assert np.frombuffer(words.of_text(text), dtype="<i4").tolist() == encode(text)[:-1], text
 
