@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ashpanel.operators.quantiles import exact_quantiles
 from ashpanel.operators.stats import column_profile
+from ashpanel.plans.ingest import CLEAN_RECORD_COLUMNS, validate_records
 from ashpanel.plans.panel import INDICATOR_NAMES, current_readings
 from ashpanel.sources import load
 from ashpanel.sources.tables import INDICATOR_COLUMNS
+from ashpanel.storage import work_root
 
 
 def indicator_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +91,12 @@ def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_profile(load(spark, data_dir, "death_records"), "death_records").unionByName(
         table_profile(load(spark, data_dir, "indicator_readings"), "indicator_readings")
     )
+
+
+def exact_death_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles of all valid published figures per metric; each is a figure that occurs."""
+    work_root(spark)
+    valid = validate_records(load(spark, data_dir, "death_records").select(*CLEAN_RECORD_COLUMNS)).where("reason IS NULL")
+    found = exact_quantiles(valid.withColumnRenamed("metric", "Metric"), "Metric", "parsed_value", [0.25, 0.5, 0.75])
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])]
+    return found.select("Metric", "n", *quartiles)
