@@ -10,8 +10,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ashpanel.plans import comparisons, ingest, models, panel, panel_analytics, profiling, quality, records, series
+from ashpanel.plans import (
+    comparisons,
+    ingest,
+    linkage,
+    models,
+    panel,
+    panel_analytics,
+    profiling,
+    quality,
+    records,
+    robustness,
+    series,
+)
+from ashpanel.sources import csv
 from ashpanel.streaming import jobs as streams
+from ashpanel.streaming import overdue
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -80,8 +94,11 @@ JOBS: dict[str, Job] = _named(
             "approx_distinct_keys_by_region",
         ],
     ),
-    (profiling, ["indicator_column_profile", "profile_inputs"]),
-    (series, ["segment_series", "indicator_series", "feature_response_series"]),
+    (profiling, ["indicator_column_profile", "profile_inputs", "exact_death_quartiles"]),
+    (series, ["segment_series", "indicator_series", "feature_response_series", "death_series_breaks"]),
+    (linkage, ["panel_as_known", "match_unknown_areas"]),
+    (robustness, ["rolling_origin_errors", "robust_linear_fit", "coefficient_intervals"]),
+    (csv, ["csv_scan", "schema_inference"]),
     (ingest, ["ingest_death_records", "ingest_indicator_uploads", "repair_quarantined_records", "upload_schema_inference"]),
     (
         comparisons,
@@ -109,6 +126,7 @@ JOBS: dict[str, Job] = _named(
             "gbt_fit",
             "gbt_holdout",
             "gbt_importance",
+            "gbt_contributions",
             "later_years_backtest",
             "feature_collinearity",
             "permutation_importance",
@@ -126,4 +144,5 @@ JOBS: dict[str, Job] = _named(
             "stream_sex_widened_deaths",
         ],
     ),
+    (overdue, ["stream_overdue_batches"]),
 )

@@ -35,6 +35,7 @@ from ashpanel.operators.regression import (
     with_vector,
 )
 from ashpanel.operators.reshape import long_form
+from ashpanel.operators.shapley import base_value, ensemble_leaves, with_contributions
 from ashpanel.operators.stats import column_profile
 from ashpanel.plans.panel import (
     FEATURES,
@@ -47,7 +48,7 @@ from ashpanel.plans.panel import (
     panel_from,
 )
 from ashpanel.sources import load
-from ashpanel.storage import work_root
+from ashpanel.storage import run_id, table_location, work_root
 
 SPLIT_SEED = 42
 # Tree fits sample rows by partition to choose split points, so the rows' place must
@@ -313,6 +314,23 @@ def gbt_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_df(spark, importances(fit_gbt(rows), FEATURES), "feature string, importance double")
 
 
+def gbt_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature adds to each prediction of the in-sample boosted trees (exact Shapley values).
+
+    ``base`` is the prediction without any knowledge of the features; with a row's eight
+    contributions it adds up to the row's ``prediction``.
+    """
+    rows = model_rows(spark, data_dir)
+    model = fit_gbt(rows)
+    leaves = ensemble_leaves(model, f"{table_location(spark, 'gbt_contributions', data_dir)}/run={run_id()}", spark)
+    explained = with_contributions(model.transform(rows), "features", leaves)
+    cells = [
+        F.struct(F.lit(name).alias("feature"), value.cast("int").alias("feature_value"), F.col("contributions")[i].alias("contribution"))
+        for i, (name, value) in enumerate(_feature_cols().items())
+    ]
+    return explained.select("Area_Code", "Year", F.inline(F.array(*cells)), F.lit(base_value(leaves)).alias("base"), PREDICTION)
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fall in the linear fit's R^2 when one feature is permuted: mean and stddev over 5 repeats."""
     rows = model_rows(spark, data_dir)

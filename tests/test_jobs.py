@@ -7,7 +7,7 @@ from ashpanel.jobs import JOBS
 
 
 def test_job_table_is_complete():
-    assert len(JOBS) == 85
+    assert len(JOBS) == 96
     assert all(callable(job) for job in JOBS.values())
 
 
