@@ -35,7 +35,7 @@ def rolling_origin_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [load(spark, data_dir, name) for name in ("death_records", "indicator_readings")]
     rows = fixed_layout(model_rows_from(panel_from(*tables, -LAST_INT, LAST_INT))).checkpoint()
     products = Products(rows, _columns())
-    years = sorted(rows.groupBy("Year").agg(*products.sums()).collect())
+    years = sorted(products.rows.groupBy("Year").agg(*products.sums()).collect())
     earlier, models = np.zeros((products.size, products.size)), []
     for year, *sums in years:
         if earlier[0, 0]:
@@ -54,7 +54,7 @@ def rolling_origin_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model under Huber's loss, with the scale that its own residuals give."""
     rows = model_rows(spark, data_dir)
-    found = huber_fit(rows, Products(rows, _columns()))
+    found = huber_fit(Products(rows, _columns()))
     coefficients, scale = found or ([None] * len(TERMS), None)
     fit = [(t, None if c is None else float(c), None if scale is None else float(scale), rows.count()) for t, c in zip(TERMS, coefficients, strict=True)]
     return spark.createDataFrame(fit, "term string, coefficient double, scale double, n_rows long")
@@ -91,7 +91,7 @@ def coefficient_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     products = Products(rows, _columns())
     bucket = F.pmod(F.xxhash64("Area_Code"), F.lit(BUCKETS)).cast("int").alias("bucket")
-    areas = rows.groupBy("Area_Code", bucket).agg(*products.sums()).checkpoint()
+    areas = products.rows.groupBy("Area_Code", bucket).agg(*products.sums()).checkpoint()
     n_areas = areas.count()
     fitted = products.fit(products.matrix(areas.agg(*[F.sum(n) for n in products.names]).first()))
     fits = [products.fit(products.matrix(sums)) for sums in resampled_sums(areas, products, n_areas, RESAMPLES)] if n_areas else []

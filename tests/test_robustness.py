@@ -61,7 +61,7 @@ def test_far_labels_do_not_bend_the_fit(spark):
         y = 3 + 2 * x + np.cos(np.arange(300.0))
         y[:30] += far
         rows = spark.createDataFrame(zip(x.tolist(), y.tolist()), "x double, y double")
-        fits.append(huber_fit(rows, Products(rows, {"x": F.col("x"), "y": F.col("y")}))[0])
+        fits.append(huber_fit(Products(rows, {"x": F.col("x"), "y": F.col("y")}))[0])
     assert fits[0] == pytest.approx(fits[1], rel=1e-5) and fits[0][1] == pytest.approx(2, abs=0.01)
 
 
