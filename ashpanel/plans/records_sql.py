@@ -52,10 +52,11 @@ ATTRIBUTABLE_SHARE_BY_AREA_SQL = (
     "WITH "
     + CURRENT_RECORDS_CTE
     + f""",
-c AS (SELECT * FROM current_records WHERE diagnosis_type = 'All deaths' AND sex IS NULL)
+c AS (SELECT * FROM current_records WHERE diagnosis_type = 'All deaths' AND sex IS NULL
+      QUALIFY row_number() OVER (PARTITION BY area_code, year, metric ORDER BY loaded_at DESC, record_id DESC) = 1)
 SELECT a.area_code AS Area_Code, a.year AS Year, {_SI('a.value')} AS attributable, {_SI('b.value')} AS observed,
   CASE WHEN {_SI('b.value')} <> 0 THEN {_SI('a.value')}::DOUBLE / {_SI('b.value')}::DOUBLE END AS share
-FROM c a JOIN c b ON a.area_code = b.area_code AND a.year = b.year AND a.icd10_code = b.icd10_code
+FROM c a JOIN c b ON a.area_code = b.area_code AND a.year = b.year
 WHERE a.metric = 'Attributable number' AND b.metric = 'Observed number'"""
 )
 
@@ -106,11 +107,12 @@ DEATHS_MOVING_AVERAGE_SQL = (
     "WITH "
     + CURRENT_RECORDS_CTE
     + f""",
-c AS (SELECT area_code, icd10_code, year, {_SI('value')} AS total FROM current_records
-      WHERE metric = 'Attributable number' AND diagnosis_type = 'All deaths' AND sex IS NULL)
+c AS (SELECT area_code, year, {_SI('value')} AS total FROM current_records
+      WHERE metric = 'Attributable number' AND diagnosis_type = 'All deaths' AND sex IS NULL
+      QUALIFY row_number() OVER (PARTITION BY area_code, year ORDER BY loaded_at DESC, record_id DESC) = 1)
 SELECT area_code AS Area_Code, year AS Year, total, avg(total) OVER w AS avg_3y,
   CAST(count(total) OVER w AS INTEGER) AS years_used
-FROM c WINDOW w AS (PARTITION BY area_code, icd10_code ORDER BY year RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+FROM c WINDOW w AS (PARTITION BY area_code ORDER BY year RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)"""
 )
 
 DIAGNOSIS_TYPE_TREND_SQL = (

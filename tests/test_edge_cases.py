@@ -10,7 +10,9 @@ from ashpanel.functions import strict_int
 from ashpanel.operators.importance import with_partners
 from ashpanel.operators.stats import correlation_matrix, target_correlations
 from ashpanel.operators.versions import latest_per_key, latest_pivot
+from ashpanel.plans import records
 from ashpanel.plans.ingest import validate_records, write_outcomes
+from ashpanel.plans.panel import ALL_DEATHS, ATTRIBUTABLE, OBSERVED
 from ashpanel.plans.profiling import table_profile
 from ashpanel.sources import read_csv
 from ashpanel.sources.tables import DEATH_RECORDS
@@ -82,3 +84,16 @@ def test_a_large_part_is_written_by_several_tasks(spark, scratch):
         assert len(table.read().inputFiles()) > 1 and table.read().count() == 60_000
     finally:
         spark.conf.set(advised, kept)
+
+
+# made-up figures: the latest ones carry another cause code
+def test_a_second_cause_code_repeats_no_area_and_year(spark, scratch):
+    day = lambda n: dt.datetime(2020, 1, n)
+    rows = [
+        (i, "A", 2000, code, ALL_DEATHS, metric, None, value, day(i))
+        for i, (code, metric, value) in enumerate([("ALL", ATTRIBUTABLE, "5"), ("ALL", OBSERVED, "10"), ("A00", ATTRIBUTABLE, "6")], 1)
+    ]
+    fields = "record_id long, area_code string, year int, icd10_code string, diagnosis_type string, metric string, sex string, value string, loaded_at timestamp_ntz"
+    spark.createDataFrame(rows, fields).write.parquet(f"{scratch}/death_records.parquet")
+    assert [tuple(r) for r in records.attributable_share_by_area(spark, scratch).collect()] == [("A", 2000, 6, 10, 0.6)]
+    assert [tuple(r) for r in records.deaths_moving_average(spark, scratch).collect()] == [("A", 2000, 6, 6.0, 1)]
