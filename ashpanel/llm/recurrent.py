@@ -13,12 +13,14 @@ import numpy as np
 
 WINDOW = 32
 """Steps that are worked on at once, and through which training follows the error back."""
+SEGMENT = 16 * WINDOW
+"""Tokens that training reads in a row; the next ones of a longer text are learned beside them."""
 
 
-def into_lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+def into_lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place texts in up to ``most`` lanes, longest first, each time in the shortest lane.
 
-    Gives the lane and the first step of each text, and the steps needed.
+    Gives the lane and the first step of each text, and the steps of each lane, longest first.
     """
     ends = np.zeros(max(1, min(most, len(lengths))), dtype=np.int64)
     lane, start = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
@@ -26,7 +28,8 @@ def into_lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray,
         lane[i] = ends.argmin()
         start[i] = ends[lane[i]]
         ends[lane[i]] += lengths[i]
-    return lane, start, int(ends.max())
+    order = np.argsort(-ends, kind="stable")
+    return np.argsort(order)[lane], start, ends[order]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -125,34 +128,46 @@ class RecurrentModel:
             from_output[steps] += error @ w["token"][members]
         from_output = from_output.reshape(states.shape)
         later = np.zeros_like(state)
+        to_input = np.empty((*read.shape, 3 * h), dtype=np.float32)
+        back_gates, back_new = w["state"][:, : 2 * h].T.copy(), w["state"][:, 2 * h :].T.copy()
         for t in reversed(range(len(read))):
             before, reset, update, new = kept[t]
             error = from_output[t] + later
             to_new = error * update * (1 - new * new)
-            through = to_new @ w["state"][:, 2 * h :].T
-            to_reset = through * before * reset * (1 - reset)
-            to_update = error * (new - before) * update * (1 - update)
-            to_gates = np.concatenate([to_reset, to_update], axis=1)
-            found["state"][:, 2 * h :] += (reset * before).T @ to_new
-            found["state"][:, : 2 * h] += before.T @ to_gates
-            np.add.at(found["read"], read[t], np.concatenate([to_gates, to_new], axis=1))
-            later = error * (1 - update) + through * reset + to_gates @ w["state"][:, : 2 * h].T
-            later = later * ~fresh[t, :, None]
+            through = to_new @ back_new
+            to_input[t, :, :h] = through * before * reset * (1 - reset)
+            to_input[t, :, h : 2 * h] = error * (new - before) * update * (1 - update)
+            to_input[t, :, 2 * h :] = to_new
+            later = (error * (1 - update) + through * reset + to_input[t, :, : 2 * h] @ back_gates) * ~fresh[t, :, None]
+        # the weights are the same at every step, so their gradients are summed over all steps at once
+        to_input = to_input.reshape(-1, 3 * h)
+        before, reset = (np.concatenate([k[i] for k in kept]) for i in (0, 1))
+        found["state"][:, : 2 * h] = before.T @ to_input[:, : 2 * h]
+        found["state"][:, 2 * h :] = (reset * before).T @ to_input[:, 2 * h :]
+        order = np.argsort(read, axis=None, kind="stable")
+        tokens, starts = np.unique(read.ravel()[order], return_index=True)
+        found["read"][tokens] = np.add.reduceat(to_input[order], starts)
         return found, states[-1]
 
     def train(self, texts: list[np.ndarray], passes: int = 4, rate: float = 0.01, lanes: int = 64) -> None:
-        """Truncated back-propagation with Adam over texts of token numbers, each ending with token 0."""
+        """Truncated back-propagation with Adam over texts of token numbers, each ending with token 0.
+
+        Long texts are learned in segments side by side, so that no lane runs on alone; each
+        starts with the token before it and a fresh state.
+        """
         if not texts:
             return
-        read, target, fresh, used, _ = self._laid_out(texts, lanes)
+        cuts = [(text, i) for text in texts for i in range(0, len(text), SEGMENT)]
+        read, target, fresh, used, (lane, start, ends) = self._laid_out([text[i : i + SEGMENT] for text, i in cuts], lanes)
+        read[start, lane] = [text[i - 1] if i else 0 for text, i in cuts]
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
         for _ in range(passes):
             state = np.zeros((read.shape[1], self.hidden), dtype=np.float32)
             for start in range(0, len(read), WINDOW):
-                part = slice(start, start + WINDOW)
-                found, state = self.gradients(read[part], target[part], fresh[part], used[part], state)
+                part = slice(start, start + WINDOW), slice(np.count_nonzero(ends > start))  # lanes that have not ended
+                found, state = self.gradients(read[part], target[part], fresh[part], used[part], state[part[1]])
                 step += 1
                 for k, g in found.items():
                     g = np.clip(g, -1, 1)
@@ -162,27 +177,27 @@ class RecurrentModel:
                     self.weights[k] -= np.float32(rate / (1 + step / 300)) * change
 
     def _laid_out(self, texts, most):
-        lane, start, steps = into_lanes(np.array([len(t) for t in texts]), most)
-        target = np.zeros((steps, lane.max() + 1), dtype=np.int32)
+        lane, start, ends = into_lanes(np.array([len(t) for t in texts]), most)
+        target = np.zeros((ends[0], len(ends)), dtype=np.int32)
         read, fresh, used = np.zeros_like(target), np.zeros(target.shape, dtype=bool), np.zeros(target.shape, dtype=np.float32)
         for text, column, first in zip(texts, lane, start, strict=True):
             target[first : first + len(text), column] = text
             read[first + 1 : first + len(text), column] = text[:-1]
             fresh[first, column] = True
             used[first : first + len(text), column] = 1
-        return read, target, fresh, used, (lane, start)
+        return read, target, fresh, used, (lane, start, ends)
 
     def score(self, texts: list[np.ndarray], lanes: int = 256) -> np.ndarray:
         """Natural log-likelihood of each whole text of token numbers."""
         if not texts:
             return np.zeros(0)
-        read, target, fresh, used, (lane, start) = self._laid_out(texts, lanes)
+        read, target, fresh, used, (lane, start, ends) = self._laid_out(texts, lanes)
         state = np.zeros((read.shape[1], self.hidden), dtype=np.float32)
         total = np.zeros((len(read) + 1, read.shape[1]))
         for first in range(0, len(read), WINDOW):
-            part = slice(first, first + WINDOW)
-            states, _ = self.run(read[part], fresh[part], state)
-            total[first + 1 : first + 1 + len(states)] = self.log_likelihood(states, target[part]) * used[part]
+            part = slice(first, first + WINDOW), slice(np.count_nonzero(ends > first))
+            states, _ = self.run(read[part], fresh[part], state[part[1]])
+            total[first + 1 : first + 1 + len(states), part[1]] = self.log_likelihood(states, target[part]) * used[part]
             state = states[-1]
         total = np.cumsum(total, axis=0)
         return total[start + np.array([len(t) for t in texts]), lane] - total[start, lane]
