@@ -31,8 +31,10 @@ SAMPLE_DOCUMENTS = 400
 """Training documents on which the recurrent weights are first fitted, before all are learned from."""
 SAMPLE_WORDS = 1000
 """Words of each sampled document that are used in the first fit."""
-RATE = 0.002
+RATE = 0.004
 """Learning rate of the pass over all training texts."""
+LANES = 256
+"""Segments of text that this pass learns from side by side."""
 GROUP_BITS = 12
 """Documents are scored in groups of 2 ** GROUP_BITS neighbouring rows."""
 
@@ -147,10 +149,11 @@ def learn_from_all(rows: DataFrame, model: LanguageModel) -> int:
 
     def learned(batches):
         network, seen = copy.deepcopy(shared.value.network), 0
+        network.start_learning()
         for _, texts in text_blocks(batches):
             block = WordBlock(texts, LOWER)
             tokens = with_ends(block, shared.value.tokens_of(block, block.hashes()))
-            network.train(tokens, passes=1, rate=RATE)
+            network.train(tokens, passes=1, rate=RATE, lanes=LANES)
             seen += sum(map(len, tokens))
         if seen:
             flat = np.concatenate([w.ravel() for w in network.weights.values()])

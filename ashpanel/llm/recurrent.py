@@ -13,6 +13,8 @@ import numpy as np
 
 WINDOW = 32
 """Steps that are worked on at once, and through which training follows the error back."""
+SCORED_AT_ONCE = 8192
+"""States from which likelihoods are worked out together, however few lanes are left."""
 SEGMENT = 16 * WINDOW
 """Tokens that training reads in a row; the next ones of a longer text are learned beside them."""
 
@@ -74,6 +76,13 @@ class RecurrentModel:
             "bias": np.zeros(classes),
         }
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
+        self.start_learning()
+
+    def start_learning(self) -> None:
+        """Forget the running means of the gradients and their squares, and the steps taken."""
+        self.mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.steps = 0
 
     def run(self, read: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool = False):
         """States after each step of a window (steps x lanes); with ``keep``, also what training needs."""
@@ -153,28 +162,27 @@ class RecurrentModel:
         """Truncated back-propagation with Adam over texts of token numbers, each ending with token 0.
 
         Long texts are learned in segments side by side, so that no lane runs on alone; each
-        starts with the token before it and a fresh state.
+        starts with the token before it and a fresh state.  A further call goes on where
+        the last one ended.
         """
         if not texts:
             return
         cuts = [(text, i) for text in texts for i in range(0, len(text), SEGMENT)]
         read, target, fresh, used, (lane, start, ends) = self._laid_out([text[i : i + SEGMENT] for text, i in cuts], lanes)
         read[start, lane] = [text[i - 1] if i else 0 for text, i in cuts]
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
         for _ in range(passes):
             state = np.zeros((read.shape[1], self.hidden), dtype=np.float32)
             for start in range(0, len(read), WINDOW):
                 part = slice(start, start + WINDOW), slice(np.count_nonzero(ends > start))  # lanes that have not ended
                 found, state = self.gradients(read[part], target[part], fresh[part], used[part], state[part[1]])
-                step += 1
+                self.steps += 1
+                weight = used[part].sum() / (WINDOW * read.shape[1])  # the last windows hold few lanes, and count for less
                 for k, g in found.items():
-                    g = np.clip(g, -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.001 * (g * g - square[k])
-                    change = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
-                    self.weights[k] -= np.float32(rate / (1 + step / 300)) * change
+                    g = np.clip(g, -1, 1) * weight
+                    self.mean[k] += 0.1 * (g - self.mean[k])
+                    self.square[k] += 0.001 * (g * g - self.square[k])
+                    change = self.mean[k] / (1 - 0.9**self.steps) / (np.sqrt(self.square[k] / (1 - 0.999**self.steps)) + 1e-8)
+                    self.weights[k] -= np.float32(rate / (1 + self.steps / 300)) * change
 
     def _laid_out(self, texts, most):
         lane, start, ends = into_lanes(np.array([len(t) for t in texts]), most)
@@ -194,10 +202,18 @@ class RecurrentModel:
         read, target, fresh, used, (lane, start, ends) = self._laid_out(texts, lanes)
         state = np.zeros((read.shape[1], self.hidden), dtype=np.float32)
         total = np.zeros((len(read) + 1, read.shape[1]))
+        waiting: list[tuple] = []
         for first in range(0, len(read), WINDOW):
             part = slice(first, first + WINDOW), slice(np.count_nonzero(ends > first))
             states, _ = self.run(read[part], fresh[part], state[part[1]])
-            total[first + 1 : first + 1 + len(states), part[1]] = self.log_likelihood(states, target[part]) * used[part]
             state = states[-1]
+            waiting.append((part, states.reshape(-1, self.hidden)))
+            if sum(len(s) for _, s in waiting) >= SCORED_AT_ONCE or first + WINDOW >= len(read):
+                found = self.log_likelihood(np.concatenate([s for _, s in waiting]), np.concatenate([target[p].ravel() for p, _ in waiting]))
+                for (rows, columns), states in waiting:
+                    here = used[rows, columns]
+                    total[rows.start + 1 : rows.start + 1 + len(here), columns] = found[: len(states)].reshape(here.shape) * here
+                    found = found[len(states) :]
+                waiting = []
         total = np.cumsum(total, axis=0)
         return total[start + np.array([len(t) for t in texts]), lane] - total[start, lane]
