@@ -21,8 +21,9 @@ WINDOW = 8
 SHARED_WINDOWS = 6
 """Windows (13 consecutive words) that a document must share with an item, or all of a shorter item."""
 LEAST_WORDS = 4
-"""Words that an item must have, and literal words that a window must have to match as a template:
-windows made of placeholders match too much, so they must have the item's own values."""
+"""Words that an item must have to be looked for within sentences; one with fewer must be a whole line.
+Also the literal words that a window must have to match as a template: windows made of
+placeholders match too much, so they must have the item's own values."""
 BROADCAST_WINDOWS = 2_000_000
 """Benchmarks with up to this many windows (16 bytes each) are sent to every executor."""
 
@@ -96,11 +97,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text.  ``reworded`` tells
     that numbers, names or units differ from the item's.  Null and empty texts hold
-    nothing, and items under LEAST_WORDS words are never found.  Rows without a
+    nothing.  An item under LEAST_WORDS words is found where a line has its words and no
+    others; items without words are never found.  Rows without a
     doc_id are not reported; rows that share one are reported together.  Other columns
     are ignored; an empty table on either side gives no rows.
     """
     items = benchmark.select("item_id", F.col("text").alias("item_text")).where("item_text IS NOT NULL").distinct()
+    brief = items.select("item_id", _words(F.lower("item_text")).alias("line")).where(F.size("line").between(1, LEAST_WORDS - 1))
     items = _with_words(items, "item_text").withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
     items = items.where(F.col("length") >= LEAST_WORDS).withColumn("item_windows", F.size("words") - F.col("length") + 1)
     items = items.withColumn("item_hash", F.xxhash64("item_text")).withColumn("w", _windows("length"))
@@ -113,11 +116,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     size, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
 
-    words = _with_words(documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL"), "text")
-    found = [words.select("doc_id", F.lit(n).alias("length"), F.explode(_windows(str(n))).alias("w")) for n in sorted(lengths) or [WINDOW]]
-    in_documents = found[0]
-    for more in found[1:]:
-        in_documents = in_documents.unionByName(more)
+    documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    words = _with_words(documents, "text")
+    # windows of all lengths come from one pass over the texts
+    found = [F.struct(F.lit(n).alias("length"), _windows(str(n)).alias("windows")) for n in sorted(lengths) or [WINDOW]]
+    if len(found) == 1:
+        in_documents = words.select("doc_id", F.lit([*lengths, WINDOW][0]).alias("length"), F.explode(found[0]["windows"]).alias("w"))
+    else:
+        in_documents = words.select("doc_id", F.explode(F.array(*found)).alias("f")).select("doc_id", "f.length", F.explode("f.windows").alias("w"))
     in_documents = in_documents.select("doc_id", "length", F.col("w.hash").alias("hash"), F.col("w.place").alias("place"))
     known = F.broadcast(windows) if size <= BROADCAST_WINDOWS else windows
     hits = in_documents.join(known, ["hash", "length"])
@@ -133,15 +139,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     keys = copies["item_id"].eqNullSafe(slotted["item_id"]) & (copies["item_hash"] == slotted["item_hash"])
     copies = copies.join(slotted, keys).drop(slotted["item_id"]).drop(slotted["item_hash"])
     plain = copies.where("NOT slotted").withColumn("reworded", F.lit(False))
-    checked = _compared(copies.where("slotted").join(documents.select("doc_id", "text"), "doc_id"))
+    checked = _compared(copies.where("slotted").join(documents, "doc_id"))
     values = F.array_distinct("pairs")
     one_each = F.size(values) == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
     checked = checked.where(one_each).withColumn("reworded", F.exists("pairs", lambda p: p["item"] != p["doc"]))
-    return plain.unionByName(checked.select(plain.columns)).groupBy("doc_id", "item_id").agg(
+    found = plain.unionByName(checked.select(plain.columns)).select("doc_id", "item_id", "shared_windows", "item_windows", "reworded")
+    if not brief.isEmpty():
+        found = found.unionByName(_whole_lines(documents, brief))
+    return found.groupBy("doc_id", "item_id").agg(
         F.max("shared_windows").alias("shared_windows"), F.max("item_windows").alias("item_windows"), F.min("reworded").alias("reworded")
     )
 
 
+def _whole_lines(documents: DataFrame, brief: DataFrame) -> DataFrame:
+    """Documents with a line of the same words as one of the ``brief`` items (item_id, line)."""
+    lines = documents.select("doc_id", F.explode(F.split("text", r"[\n\r]+")).alias("said"))
+    # no line of few words is long, unless punctuation fills it
+    lines = lines.where(F.regexp_count("said", F.lit(r"[\p{L}\p{N}]+")).between(1, LEAST_WORDS - 1))
+    same = lines.select("doc_id", _words(F.lower("said")).alias("line")).distinct().join(brief, "line")
+    one = F.lit(1).cast("long")
+    return same.select("doc_id", "item_id", one.alias("shared_windows"), F.lit(1).alias("item_windows"), F.lit(False).alias("reworded"))
+
+
 def _compared(copies: DataFrame) -> DataFrame:
     """Copies that share enough windows word by word, with ``pairs``: the values at the same placeholder in item and document.
 

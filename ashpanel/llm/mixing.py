@@ -83,9 +83,8 @@ def slots(sources: DataFrame) -> DataFrame:
     placed = sum_before(served, "source_no", "bucket", ["slot"], "one", "place").select("slot", "source_no", "place", "n_slots")
     given = served.groupBy("source_no").agg(F.count("*").alias("given"))
     short = ranges.join(given, "source_no", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < n_slots")
-    rest = short.select(
-        (F.lit(total) + F.col("upper")).alias("slot"), "source_no", F.explode(F.expr("sequence(given, n_slots - 1)")).alias("place")
-    )
+    rest = short.select("upper", "n_slots", "source_no", F.explode(F.expr("sequence(given, n_slots - 1)")).alias("place"))
+    rest = rest.select((F.lit(total) + F.col("upper") - F.col("n_slots") + F.col("place")).alias("slot"), "source_no", "place")
     return placed.where("place < n_slots").drop("n_slots").unionByName(rest)
 
 

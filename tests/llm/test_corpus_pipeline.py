@@ -52,7 +52,19 @@ def test_stages_take_odd_rows_and_no_rows(spark, data_root):
             docs = stage(spark, docs, path)
             if name != "mix":
                 assert docs.columns == [*frame.columns, "score"]
-        assert sorted(r.doc_id for r in docs.collect()) == ([1] if frame.count() else [])
+        assert sorted(r.doc_id or 0 for r in docs.collect()) == ([0, 1] if frame.count() else [])
+
+
+# made-up rows without a doc_id: a copy of a row with one, a benchmark passage, and a text of their own
+def test_documents_without_an_id_pass_all_stages(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    words = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    item = max((r.text or "" for r in spark.read.parquet(f"{path}/benchmark.parquet").collect()), key=len)
+    rows = [(7, words, "en", "a", 0), (None, words + " end", "en", "a", 0), (None, f"they asked: {item}", "en", "a", 0), (None, "a text of its own about the sea", "en", "a", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, path)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, rows[3][1]), (7, words)]
 
 
 def test_run(spark, data_root):

@@ -51,6 +51,18 @@ def test_copies_with_other_capitals(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == expected
 
 
+# made-up questions
+def test_short_items_are_whole_lines_and_items_of_all_lengths_are_found(spark):
+    items = [(1, "Define entropy."), (2, "Why?"), (3, "Name the largest moon"), (4, "Name the five longest rivers"), (5, "Name the oldest town in the north"), (6, QUESTION), (7, "?!"), (None, "Solve this")]
+    rows = [
+        (1, "first line\r\n 1. define entropy\nlast line"), (2, "first line\n- Define ENTROPY:\nlast line\n- define entropy"), (3, "we define entropy here"), (4, "why\n\n?!"), (5, "solve this"),
+        (6, "so name the largest moon and name the five longest rivers and name the oldest town in the north"), (7, QUESTION), (8, None), (None, "Why?"),
+    ]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = {(2, 1), (4, 2), (5, None), (6, 3), (6, 4), (6, 5), (7, 6)}
+    assert sorted((r.doc_id, r.item_id or 0) for r in found.collect()) == sorted((d, i or 0) for d, i in expected)
+
+
 def test_template(spark):
     row = spark.range(1).select(template_words(F.lit("Then Ann Lee ran 3.5 km, not 7miles.")).alias("w")).first()
     assert row.w == ["then", "\x01", "\x01", "ran", "0", "0", "\x02", "not", "0\x02"]
