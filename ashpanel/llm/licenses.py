@@ -3,8 +3,9 @@
 Each line, and each passage of template words that runs over neighbouring lines, is scored by a logistic regression over hashed words and word
 pairs, trained on the notices in TEMPLATES, on altered copies of them, and on other prose
 for the class of unknown ones.  Its probabilities are calibrated on copies kept out
-of training.  One that is probably a notice is confirmed by comparing its words with the
-templates, and gives every family that is confirmed by words of its own.
+of training.  The classifier names the families that a probable notice may give; a family
+is confirmed by a template whose words the notice has, among them a pair of words that no
+other family's notices have.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ TEMPLATES = {
         "Released under the BSD License.", "Licensed under the 3-Clause BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
     ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.", "Released under the GNU AGPL, version 3 or later.",
+        "This program is free software: you can redistribute it and modify it under the terms of the GNU Affero General Public License.",
+    ],
+    "cc0": ["Licensed under CC0 1.0.", "This work is released under the CC0 1.0 Universal Public Domain Dedication."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -34,8 +43,30 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and modify it under the terms of the GNU General Public License.",
     ],
     "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+    "epl-2.0": [
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    ],
+    "isc": [
+        "Released under the ISC License.", "Licensed under the ISC license.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.", "Released under the GNU LGPL, version 2.1 or later.",
+        "This library is free software: you can redistribute it and modify it under the terms of the GNU Lesser General Public License.",
+    ],
+    "public-domain": ["This work is in the public domain.", "This is free and unencumbered software released into the public domain."],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
 }
+# Standard identifiers, as in a line "SPDX-License-Identifier: MIT".
+IDENTIFIERS = {
+    "agpl": ["AGPL-3.0"], "apache-2.0": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "cc-by": ["CC-BY-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-nc-nd": ["CC-BY-NC-ND-4.0"], "cc-by-nc-sa": ["CC-BY-NC-SA-4.0"], "cc-by-nd": ["CC-BY-ND-4.0"],
+    "cc-by-sa": ["CC-BY-SA-4.0"], "cc0": ["CC0-1.0"], "epl-2.0": ["EPL-2.0"], "gpl": ["GPL-2.0", "GPL-3.0"], "isc": ["ISC"],
+    "lgpl": ["LGPL-2.1", "LGPL-3.0"], "mit": ["MIT"], "mpl-2.0": ["MPL-2.0"], "public-domain": ["Unlicense"],
+}
+for _family, _names in IDENTIFIERS.items():
+    TEMPLATES[_family] += [f"SPDX-License-Identifier: {name}" for name in _names]
 # Made-up prose, some of it with words that notices use too.
 OTHER = """
 the house by the river was sold in the spring
@@ -56,6 +87,8 @@ los derechos de todas las personas de la ciudad
 
 FEATURES = 1 << 15
 LEAST_PROBABILITY = 0.5
+LEAST_FAMILY = 0.02
+"""Probability, among the families not yet confirmed, from which one is compared with its templates."""
 LEAST_LIKENESS = 0.75
 """Share of a template's words, in order of pairs, that a confirmed paragraph must have."""
 LONGEST_GAP = 6
@@ -80,6 +113,8 @@ class NoticeClassifier:
         rng = np.random.default_rng(seed)
         self.families = ["", *TEMPLATES]
         self.templates = {family: [_pairs(t) for t in notices] for family, notices in TEMPLATES.items()}
+        said_by = {f: set().union(*pairs) for f, pairs in self.templates.items()}
+        self.own = {f: said_by[f].difference(*(said for other, said in said_by.items() if other != f)) for f in said_by}
         lines, labels = [], []
         vocabulary = " ".join(OTHER).split()
         for label, family in enumerate(self.families):
@@ -148,7 +183,7 @@ class NoticeClassifier:
                     # a passage adds only what its lines did not give
                     if score is lines[2] or not any(f == family and start < e and s < end for s, e, f in given[text]):
                         given[text].add((start, end, family))
-                        found[text].append({"start": start, "end": end, "family": family, "probability": float(1 - chance[i, 0]), "likeness": likeness})
+                        found[text].append({"start": start, "end": end, "family": family, "probability": float(chance[i, self.families.index(family)]), "likeness": likeness})
         return [sorted(notices, key=lambda n: (n["start"], n["end"])) for notices in found]
 
     def _passages(self, block: WordBlock, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,19 +211,17 @@ class NoticeClassifier:
         return begin, stop, score
 
     def _confirmed(self, said: set, chance: np.ndarray) -> list[tuple[str, float]]:
-        """Families whose templates the words have, likeliest first; each has words that no family before it explains."""
-        ranked = sorted(((self._likeness(said, k), chance[k], k) for k in range(1, len(self.families))), reverse=True)
-        confirmed, explained = [], set()
-        for likeness, _, k in ranked:
-            templates = [t for t in self.templates[self.families[k]] if len(said & t) / len(t) >= LEAST_LIKENESS]
-            if any((said & t) - explained for t in templates):
-                confirmed.append((self.families[k], likeness))
-                explained = explained.union(*self.templates[self.families[k]])
+        """Families that the classifier names and a template confirms, likeliest first."""
+        confirmed, left = [], 1.0
+        for k in np.argsort(-chance[1:], kind="stable") + 1:
+            if chance[k] >= LEAST_FAMILY * left:
+                family = self.families[k]
+                likeness = max((len(said & t) / len(t) for t in self.templates[family] if said & t & self.own[family]), default=0)
+                if likeness >= LEAST_LIKENESS:
+                    confirmed.append((family, likeness))
+                    left -= chance[k]
         return confirmed
 
-    def _likeness(self, said: set, family: int) -> float:
-        return max(len(said & t) / len(t) for t in self.templates[self.families[family]])
-
 
 def _pairs(text: str) -> set:
     """Neighbouring words of a text, without punctuation and case."""

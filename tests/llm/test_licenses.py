@@ -27,6 +27,29 @@ def test_held_out_notices(model):
     assert [[n["family"] for n in notices] for notices in found] == list(HELD_OUT.values())
 
 
+# made-up files that give a licence in its usual words
+NAMED = {
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": ["lgpl"],
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": ["lgpl"],
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": ["agpl"],
+    "The photos are licensed under CC BY-ND 4.0": ["cc-by-nd"],
+    "Text licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": ["cc-by-nc-nd"],
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+    "are made available under the terms of the Eclipse Public License 2.0 which is available at the site": ["epl-2.0"],
+    "This is free and unencumbered software released into the public domain.": ["public-domain"],
+    "// SPDX-License-Identifier: MIT": ["mit"],
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+    "SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["cc-by-nc-sa"],
+}
+
+
+def test_every_notice_gets_its_own_family(model):
+    found = model.notices(list(NAMED))
+    assert {text: [n["family"] for n in notices] for text, notices in zip(NAMED, found, strict=True)} == NAMED
+
+
 def test_place_of_a_notice(model):
     text = "é ü\n\n  Released under the MIT License.\nmore text"
     (notice,) = model.notices([text])[0]
