@@ -191,8 +191,10 @@ def score_texts(documents: DataFrame, location: str) -> DataFrame:
     train = F.coalesce("train", F.lit(False)).alias("train")
     part = F.shiftright(F.monotonically_increasing_id(), GROUP_BITS).alias("part")
     rows = write_run_table(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), train, part), f"{location}/texts")
-    word = Window.partitionBy("word")
-    words = _group_words(rows).withColumn("count", F.sum("n").over(word)).withColumn("first", F.min("part").over(word) == F.col("part"))
+    # a group of rows may be read in several tasks and then lists a word several times: only one of a word's rows is its first
+    word = Window.partitionBy("word").orderBy("part")
+    total = F.sum("n").over(word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    words = _group_words(rows).withColumn("count", total).withColumn("first", F.row_number().over(word) == 1)
     words = write_run_table(words.where("count > 0").drop("n"), f"{location}/words")
     endings = words.where("first").groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
     frequent = words.where("first").orderBy(F.desc("count"), "word").limit(VOCABULARY).select("word", "ending", "count").collect()

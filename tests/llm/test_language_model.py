@@ -89,6 +89,21 @@ def test_base_scores_and_odd_rows(spark, scratch):
     assert score_texts(frame.limit(0), scratch).count() == 0
 
 
+# made-up texts, in one group of rows that several tasks read
+def test_words_of_a_group_read_in_parts_count_once(spark, scratch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(str(rng.randrange(3000)) for _ in range(40)) + " the", i % 5 != 1) for i in range(1000)]
+    small = {"parquet.block.size": "20000", "spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        frame = spark.createDataFrame(rows, "doc_id long, text string, train boolean").coalesce(1)
+        check_base(rows, score_texts(frame, scratch).collect())
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+
+
 # made-up texts, more and longer ones than the first fit takes
 def test_learns_from_every_word(spark):
     texts = ["on in " * 700] * 450
