@@ -1,11 +1,11 @@
 """Ingest jobs: raw deliveries to typed clean tables plus quarantines.
 
-Each ingest validates every row and writes, in one pass over the input, two
-tables side by side in a new run folder: ``outcome=clean`` (rows that pass,
-typed) and ``outcome=quarantine`` (rows that fail, with the raw text and a
-reason).  It is one partitioned write, so the input is read and validated
-once, and Spark's commit protocol makes both tables appear together or not
-at all.  The clean table is returned as written.
+Each ingest validates every row and writes two tables side by side in a new run
+folder: ``outcome=quarantine`` (rows that fail, with the raw text and a reason)
+and ``outcome=clean`` (rows that pass, typed).  They are written one after the
+other, because a single partitioned write would sort all rows by outcome first.
+The clean table comes last, so a run that has one is whole.  It is returned as
+written.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashpanel.functions import trimmed
+from ashpanel.operators.copies import drop_copies
 from ashpanel.plans.panel import ATTRIBUTABLE, FEMALE, INDICATOR_NAMES, MALE, OBSERVED, PROPORTION
 from ashpanel.sources import load
 from ashpanel.sources.tables import INDICATOR_COLUMNS
@@ -48,8 +49,7 @@ CLEAN_RECORD_COLUMNS = {
 
 def validate_records(records: DataFrame) -> DataFrame:
     """One row per record id with its parsed value and a failure ``reason`` (null if valid)."""
-    # copies share an id and are identical, so a hash distinct keeps one per id
-    rows = records.distinct()
+    rows = drop_copies(records, "record_id")
     text = trimmed("value")
     number = F.when(text.rlike(FIGURE_PATTERN), text.try_cast("double"))
     reason = (
@@ -63,14 +63,14 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 
 def write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_cols: list) -> DataFrame:
-    """Write clean and quarantined rows as two tables in one job; return the clean one."""
+    """Write quarantined and clean rows as two tables side by side; return the clean one."""
     run = f"{location}/run={run_id()}"
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    names = list(dict.fromkeys([c for c in clean_cols] + [c for c in quarantine_cols]))
-    marked = df.select(*names, outcome.alias("outcome"))
-    marked.write.mode("errorifexists").partitionBy("outcome").parquet(run)
+    rows = df.select(*dict.fromkeys([*clean_cols, *quarantine_cols]))
+    rows.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{run}/outcome=quarantine")
+    rows.where("reason IS NULL").write.mode("errorifexists").parquet(f"{run}/outcome=clean")
     # with its schema declared, a run without a clean row reads as an empty table
-    return df.sparkSession.read.schema(marked.schema).parquet(run).where("outcome = 'clean'").select(*clean_cols)
+    schema = rows.withColumn("outcome", F.lit("clean")).schema
+    return df.sparkSession.read.schema(schema).parquet(run).where("outcome = 'clean'").select(*clean_cols)
 
 
 def _clean_names(checked: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def repair_records(records: DataFrame) -> DataFrame:
 def repair_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that pass validation only after repair, with what was repaired.
 
-    One pass writes a new clean table, which holds the repaired records beside those that
+    This writes a new clean table, which holds the repaired records beside those that
     were valid as delivered, and a quarantine of what still fails, with the reason.
     """
     records = repair_records(load(spark, data_dir, "death_records").select(*CLEAN_RECORD_COLUMNS))
