@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ashpanel.functions import trimmed
 from ashpanel.operators.asof import join_as_of
+from ashpanel.operators.copies import drop_copies
 from ashpanel.operators.spelling import closest_names
 from ashpanel.plans.panel import INDICATOR_NAMES, KEY_NAMES, PANEL_INDICATORS, READING_ORDER
 from ashpanel.sources import load
@@ -21,7 +22,7 @@ def panel_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     published later never changes its row.  A reading's missing values stay missing.
     """
     columns = ["record_id", *KEY_NAMES, "value", "loaded_at"]
-    records = load(spark, data_dir, "death_records").select(*columns).dropDuplicates(["record_id"])
+    records = drop_copies(load(spark, data_dir, "death_records").select(*columns), "record_id", ["record_id"])
     indicators = INDICATOR_COLUMNS[:7]
     readings = load(spark, data_dir, "indicator_readings").select("area_code", "year", *reversed(READING_ORDER), *indicators)
     known = join_as_of(records, "loaded_at", readings.dropDuplicates(["reading_id"]), READING_ORDER, ["area_code", "year"])
