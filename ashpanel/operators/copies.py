@@ -25,8 +25,10 @@ def drop_copies(rows: DataFrame, key: str, compared: Sequence[str] | None = None
     several times, so it should come from files.
     """
     place = F.pmod(F.xxhash64(key), F.lit(WORDS * 64))
-    # moved before they are counted: most ids are distinct, so counting them first would save nothing
-    repeated = rows.select(key).repartition(key).groupBy(key).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # moved before they are counted: most ids are distinct, so counting them first would save nothing.
+    # The number of parts is given, as ids pack so well that Spark would join parts by their size until counting spills
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = rows.select(key).repartition(parts, key).groupBy(key).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     marks = repeated.groupBy(F.floor(place / 64).alias("_word")).agg(F.bit_or(bit).alias("_marks"))
     marked = rows.withColumn("_place", place).join(F.broadcast(marks), F.floor(F.col("_place") / 64) == F.col("_word"), "left")

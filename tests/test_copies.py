@@ -29,3 +29,8 @@ def test_validation_moves_ids_and_leaves_single_rows_in_place(spark, small_dir):
     single, marked = re.split(r"\n   \+- (?=\*?\(?\d*\)? ?HashAggregate|HashAggregate)", out.getvalue(), maxsplit=1)
     assert "Exchange hashpartitioning(record_id" in single and "Exchange hashpartitioning(record_id" in marked
     assert not re.search(r"Exchange hashpartitioning\([^)]*area_code", single)
+
+
+def test_ids_are_counted_in_the_configured_number_of_parts(spark, capsys):
+    drop_copies(spark.range(10), "id").explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
