@@ -51,7 +51,8 @@ def validate_records(records: DataFrame) -> DataFrame:
     """One row per record id with its parsed value and a failure ``reason`` (null if valid)."""
     rows = drop_copies(records, "record_id")
     text = trimmed("value")
-    number = F.when(text.rlike(FIGURE_PATTERN), text.try_cast("double"))
+    rows = rows.withColumn("parsed_value", F.when(text.rlike(FIGURE_PATTERN), text.try_cast("double")))
+    number = F.col("parsed_value")
     reason = (
         F.when(F.col("sex").isNotNull() & ~F.col("sex").isin(MALE, FEMALE), F.lit("bad_sex"))
         .when(~F.coalesce(F.col("metric").isin(*METRICS), F.lit(False)), F.lit("bad_metric"))
@@ -59,13 +60,15 @@ def validate_records(records: DataFrame) -> DataFrame:
         .when(number < 0, F.lit("value_negative"))
         .when((F.col("metric") == PROPORTION) & (number > 1), F.lit("proportion_above_one"))
     )
-    return rows.withColumn("parsed_value", number).withColumn("reason", reason)
+    return rows.withColumn("reason", reason)
 
 
 def write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_cols: list) -> DataFrame:
     """Write quarantined and clean rows as two tables side by side; return the clean one."""
     run = f"{location}/run={run_id()}"
-    rows = df.select(*dict.fromkeys([*clean_cols, *quarantine_cols]))
+    # rows are counted between the checks and the filters below, so that these read the checks' outcome:
+    # a filter that Spark moves down to the scan would repeat every check several times for each row
+    rows = df.select(*dict.fromkeys([*clean_cols, *quarantine_cols])).observe("checked", F.count(F.lit(1)).alias("rows"))
     rows.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{run}/outcome=quarantine")
     rows.where("reason IS NULL").write.mode("errorifexists").parquet(f"{run}/outcome=clean")
     # with its schema declared, a run without a clean row reads as an empty table
