@@ -34,22 +34,33 @@ def into_lanes(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray,
     return np.argsort(order)[lane], start, ends[order]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _sigmoid_of_twice(x: np.ndarray) -> np.ndarray:
+    """The logistic function of 2 * ``x``, written over ``x``."""
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _thirds(weight: np.ndarray) -> list[np.ndarray]:
+    """The columns for the reset gate, the update gate and the candidate, each in one piece of memory."""
+    return [np.ascontiguousarray(part) for part in np.split(weight, 3, axis=1)]
 
 
 def _log_chance(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log of the softmax of each row at its target."""
-    top = scores.max(axis=1)
-    return scores[np.arange(len(scores)), target] - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+    """Log of the softmax of each column at its target; ``scores`` is written over."""
+    scores -= scores.max(axis=0)
+    found = scores[target, np.arange(len(target))]
+    return found - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
 def _softmax_error(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Gradient of each row's loss by its scores: the softmax, less one at the target."""
-    chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-    chance /= chance.sum(axis=1, keepdims=True)
-    chance[np.arange(len(chance)), target] -= 1
-    return chance
+    """Gradient of each column's loss by its scores: the softmax, less one at the target; written over ``scores``."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    scores[target, np.arange(len(target))] -= 1
+    return scores
 
 
 class RecurrentModel:
@@ -86,76 +97,103 @@ class RecurrentModel:
 
     def run(self, read: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool = False):
         """States after each step of a window (steps x lanes); with ``keep``, also what training needs."""
-        h, inputs = self.hidden, self.weights["read"][read]
-        gates, candidate = self.weights["state"][:, : 2 * h], self.weights["state"][:, 2 * h :]
-        states = np.empty((*read.shape, h), dtype=np.float32)
-        kept = []
+        *read_gates, read_new = _thirds(self.weights["read"])
+        *state_gates, state_new = _thirds(self.weights["state"])
+        # both gates are worked out in one go, from half the weights
+        state_gates = np.stack(state_gates) * 0.5
+        to_gates, to_new = (np.stack(read_gates) * 0.5).take(read, axis=1), read_new.take(read, axis=0)
+        states = np.empty((*read.shape, self.hidden), dtype=np.float32)
+        kept, starts = [], fresh.any(axis=1)
         for t in range(len(read)):
-            state = state * ~fresh[t, :, None]
-            both = _sigmoid(inputs[t, :, : 2 * h] + state @ gates)
-            reset, update = both[:, :h], both[:, h:]
-            new = np.tanh(inputs[t, :, 2 * h :] + (reset * state) @ candidate)
+            if starts[t]:
+                state = state * ~fresh[t, :, None]
+            gates = state @ state_gates
+            gates += to_gates[:, t]
+            reset, update = _sigmoid_of_twice(gates)
+            new = (reset * state) @ state_new
+            new += to_new[t]
+            np.tanh(new, out=new)
             if keep:
                 kept.append((state, reset, update, new))
             state = state + update * (new - state)
             states[t] = state
         return states, kept
 
+    def by_class(self, states: np.ndarray, target: np.ndarray):
+        """The steps in the order of their target's class, and their states and targets in that order."""
+        order = np.argsort(self.class_of[target], axis=None, kind="stable")
+        return order, states.reshape(-1, self.hidden).take(order, axis=0), target.take(order)
+
     def within_classes(self, states: np.ndarray, target: np.ndarray):
         """For each class of several tokens: the steps whose target is in it, its tokens, their scores
-        at these steps, and the target's place among them."""
-        classes = self.class_of[target]
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(len(self.members) + 1))
+        (tokens x steps), and the target's place among them.  Steps come in the order of ``by_class``."""
+        ends = np.searchsorted(self.class_of[target], np.arange(len(self.members) + 1))
+        place = self.place[target]
         for c in np.flatnonzero(np.diff(ends)):
-            steps, members = order[ends[c] : ends[c + 1]], self.members[c]
+            steps, members = slice(ends[c], ends[c + 1]), self.members[c]
             if len(members) > 1:
-                scores = states[steps] @ self.weights["token"][members].T + self.log_share[members]
-                yield steps, members, scores, self.place[target[steps]]
+                scores = self.weights["token"].take(members, axis=0) @ states[steps].T
+                scores += self.log_share[members, None]
+                yield steps, members, scores, place[steps]
+
+    def class_scores(self, states: np.ndarray) -> np.ndarray:
+        """Score of each class (classes x steps)."""
+        scores = self.weights["out"].T.copy() @ states.T
+        scores += self.weights["bias"][:, None]
+        return scores
 
     def log_likelihood(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target token: of its class, and of the token within it."""
-        flat, tokens = states.reshape(-1, self.hidden), target.ravel()
-        found = _log_chance(flat @ self.weights["out"] + self.weights["bias"], self.class_of[tokens])
-        for steps, _, scores, place in self.within_classes(flat, tokens):
-            found[steps] += _log_chance(scores, place)
+        order, states, tokens = self.by_class(states, target)
+        chance = _log_chance(self.class_scores(states), self.class_of[tokens])
+        for steps, _, scores, place in self.within_classes(states, tokens):
+            chance[steps] += _log_chance(scores, place)
+        found = np.empty_like(chance)
+        found[order] = chance
         return found.reshape(target.shape)
 
     def gradients(self, read, target, fresh, used, state):
         """Gradients of the mean loss over one window, and the state at its end."""
         h, w = self.hidden, self.weights
         states, kept = self.run(read, fresh, state, keep=True)
-        flat, tokens = states.reshape(-1, h), target.ravel()
-        weight = used.reshape(-1, 1) / max(1, used.sum())
-        error = _softmax_error(flat @ w["out"] + w["bias"], self.class_of[tokens]) * weight
+        order, flat, tokens = self.by_class(states, target)
+        weight = used.take(order) / max(1, used.sum())
+        error = _softmax_error(self.class_scores(flat), self.class_of[tokens])
+        error *= weight
         found = {k: np.zeros_like(v) for k, v in w.items()}
-        found["out"], found["bias"] = flat.T @ error, error.sum(axis=0)
-        from_output = error @ w["out"].T
+        found["out"], found["bias"] = (error @ flat).T, error.sum(axis=1)
+        from_output = error.T @ w["out"].T
         for steps, members, scores, place in self.within_classes(flat, tokens):
-            error = _softmax_error(scores, place) * weight[steps]
-            found["token"][members] = error.T @ flat[steps]
-            from_output[steps] += error @ w["token"][members]
-        from_output = from_output.reshape(states.shape)
+            error = _softmax_error(scores, place)
+            error *= weight[steps]
+            found["token"][members] = error @ flat[steps]
+            from_output[steps] += error.T @ w["token"].take(members, axis=0)
+        from_output = from_output.take(np.argsort(order, kind="stable"), axis=0).reshape(states.shape)
         later = np.zeros_like(state)
         to_input = np.empty((*read.shape, 3 * h), dtype=np.float32)
-        back_gates, back_new = w["state"][:, : 2 * h].T.copy(), w["state"][:, 2 * h :].T.copy()
+        back_reset, back_update, back_new = (part.T.copy() for part in _thirds(w["state"]))
+        starts = fresh.any(axis=1)
         for t in reversed(range(len(read))):
             before, reset, update, new = kept[t]
             error = from_output[t] + later
-            to_new = error * update * (1 - new * new)
+            step = error * update
+            to_new = step * (1 - new * new)
             through = to_new @ back_new
-            to_input[t, :, :h] = through * before * reset * (1 - reset)
-            to_input[t, :, h : 2 * h] = error * (new - before) * update * (1 - update)
-            to_input[t, :, 2 * h :] = to_new
-            later = (error * (1 - update) + through * reset + to_input[t, :, : 2 * h] @ back_gates) * ~fresh[t, :, None]
+            through *= reset
+            to_reset = through * before * (1 - reset)
+            to_update = step * (new - before) * (1 - update)
+            to_input[t, :, :h], to_input[t, :, h : 2 * h], to_input[t, :, 2 * h :] = to_reset, to_update, to_new
+            later = error - step + through + to_reset @ back_reset + to_update @ back_update
+            if starts[t]:
+                later *= ~fresh[t, :, None]
         # the weights are the same at every step, so their gradients are summed over all steps at once
         to_input = to_input.reshape(-1, 3 * h)
         before, reset = (np.concatenate([k[i] for k in kept]) for i in (0, 1))
         found["state"][:, : 2 * h] = before.T @ to_input[:, : 2 * h]
         found["state"][:, 2 * h :] = (reset * before).T @ to_input[:, 2 * h :]
         order = np.argsort(read, axis=None, kind="stable")
-        tokens, starts = np.unique(read.ravel()[order], return_index=True)
-        found["read"][tokens] = np.add.reduceat(to_input[order], starts)
+        tokens, starts = np.unique(read.take(order), return_index=True)
+        found["read"][tokens] = np.add.reduceat(to_input.take(order, axis=0), starts)
         return found, states[-1]
 
     def train(self, texts: list[np.ndarray], passes: int = 4, rate: float = 0.01, lanes: int = 64) -> None:
