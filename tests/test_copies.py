@@ -32,5 +32,5 @@ def test_validation_moves_ids_and_leaves_single_rows_in_place(spark, small_dir):
 
 
 def test_ids_are_counted_in_the_configured_number_of_parts(spark, capsys):
-    drop_copies(spark.range(10), "id").explain()
+    copies.drop_copies(spark.range(10), "id").explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
