@@ -122,6 +122,7 @@ def latest_pivot(
     names: dict[str | None, str],
     order: Sequence[str],
     value: str,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Latest version per ``keys + [category]``, widened to one column per category.
 
@@ -136,10 +137,19 @@ def latest_pivot(
     When the order is (timestamp, integer id) and the value is fixed-width,
     the order is packed into one decimal and the plan is a hash aggregation;
     otherwise ``max(struct(order..., value))`` is kept per category.
+
+    ``order`` may also be one column made by ``packed_order``.  With
+    ``keep_order`` the packed order of each kept row is returned as
+    ``_order_<name>``, so that the result can be merged with later rows.
     """
     keys = list(keys)
-    packed = _packable(df, order, value)
-    source = df.withColumn("_order", packed_order(*order, zoned=_zoned(df, order))) if packed else df
+    ready = len(order) == 1 and df.schema[order[0]].dataType == _KEY_TYPE
+    packed = ready or _packable(df, order, value)
+    if keep_order and not packed:
+        raise ValueError("only a packed order can be kept")
+    source = df
+    if packed:
+        source = df.withColumn("_order", F.col(order[0]) if ready else packed_order(*order, zoned=_zoned(df, order)))
     aggs = []
     wanted = F.lit(False)
     for cat, name in names.items():
@@ -158,6 +168,8 @@ def latest_pivot(
         if packed:
             cols.append(F.col(f"_value_{name}").alias(name))
             cols.append(F.col(f"_seen_{name}").isNotNull().alias(f"_has_{name}"))
+            if keep_order:
+                cols.append(F.col(f"_seen_{name}").alias(f"_order_{name}"))
         else:
             latest = F.col(f"_latest_{name}")
             cols.append(latest["_value"].alias(name))

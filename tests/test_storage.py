@@ -36,6 +36,22 @@ def test_partitioned_snapshot_rewrites_only_touched_parts(spark, scratch):
     assert log.filter(F.col("part") == "2001").count() == 1
 
 
+def test_first_upsert_works_the_updates_out_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        seen.add(1)
+        return i, 2000 + i % 3
+
+    updates = spark.createDataFrame(spark.sparkContext.range(12).map(counted), "k long, year int")
+    table = PartitionedSnapshotTable(spark, os.path.join(scratch, "once"), "year")
+    assert table.upsert(updates.limit(0), lambda old, new: new, 0) == [] and table.read() is None
+    seen.value = 0
+    assert sorted(table.upsert(updates, lambda old, new: new, 1)) == ["2000", "2001", "2002"]
+    assert seen.value == 12
+    assert table.read(["2001"]).count() == 4 and table.read().count() == 12
+
+
 def test_work_root_is_stable_across_calls(spark):
     first = work_root(spark)
     checkpoint = spark.sparkContext.getCheckpointDir()
