Repair and ingest of records: fill both tables in one pass

Symptom: repair_quarantined_records read and checked all death records twice, once for the quarantine and once for the clean table.
Evidence: over 7.9 million records (0.14 GB) it read 55.1 million rows, and both writes repeated the same scans, id counts and checks; 793 CPU seconds a GB.
Fix: one write partitioned by outcome fills both tables; each task keeps a file open for either, so no rows are sorted. A whole run is now marked by _SUCCESS, not by its clean table. Both ingests share this write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1574 -> 1098 s, shuffle 1.21 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 4.48 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 8881 -> 5792 s, shuffle 13.25 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 44.38 -> 27.12 GB, longest task 47 -> 51 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1720 -> 1099 s, shuffle 1.21 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 4.46 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,10 +2,9 @@
 
 Each ingest validates every row and writes two tables side by side in a new run
 folder: ``outcome=quarantine`` (rows that fail, with the raw text and a reason)
-and ``outcome=clean`` (rows that pass, typed).  They are written one after the
-other, because a single partitioned write would sort all rows by outcome first.
-The clean table comes last, so a run that has one is whole.  It is returned as
-written.
+and ``outcome=clean`` (rows that pass, typed).  One partitioned write fills both,
+so the rows are read and checked once.  A run that is whole holds ``_SUCCESS``.
+The clean table is returned as written.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from ashpanel.plans.panel import ATTRIBUTABLE, FEMALE, INDICATOR_NAMES, MALE, OB
 from ashpanel.sources import load
 from ashpanel.sources.tables import INDICATOR_COLUMNS
 from ashpanel.sources.uploads import infer_upload_schema, parse_typed_lines
-from ashpanel.storage import run_id, table_location
+from ashpanel.storage import run_id, table_location, unsorted_parts
 
 # A decimal figure with an optional minus sign; negative figures are rejected separately.
 FIGURE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -65,11 +64,10 @@ def validate_records(records: DataFrame) -> DataFrame:
 def write_outcomes(df: DataFrame, location: str, clean_cols: list, quarantine_cols: list) -> DataFrame:
     """Write quarantined and clean rows as two tables side by side; return the clean one."""
     run = f"{location}/run={run_id()}"
-    # rows are counted between the checks and the filters below, so that these read the checks' outcome:
-    # a filter that Spark moves down to the scan would repeat every check several times for each row
-    rows = df.select(*dict.fromkeys([*clean_cols, *quarantine_cols])).observe("checked", F.count(F.lit(1)).alias("rows"))
-    rows.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{run}/outcome=quarantine")
-    rows.where("reason IS NULL").write.mode("errorifexists").parquet(f"{run}/outcome=clean")
+    rows = df.select(*dict.fromkeys([*clean_cols, *quarantine_cols]))
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    with unsorted_parts(df.sparkSession, 2):
+        rows.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(run)
     # with its schema declared, a run without a clean row reads as an empty table
     schema = rows.withColumn("outcome", F.lit("clean")).schema
     return df.sparkSession.read.schema(schema).parquet(run).where("outcome = 'clean'").select(*clean_cols)

@@ -19,6 +19,8 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +91,22 @@ def write_run_table(df: DataFrame, location: str, partition_by: list[str] | None
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def unsorted_parts(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Within it, a write partitioned into at most ``parts`` folders does not sort its rows first.
+
+    Each task then keeps one file open per folder.  Meant for a few folders only.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    kept = spark.conf.get(setting)
+    # a task that reaches the number goes on with sorted rows, so it is one more than needed
+    spark.conf.set(setting, str(parts + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, kept)
+
+
 class SnapshotTable:
     """A table kept current by upserts, stored as immutable snapshots.
 

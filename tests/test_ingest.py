@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from ashpanel.plans.ingest import UPLOAD_COLUMNS, repair_records, validate_records
+from pyspark.sql import functions as F
+
+from ashpanel.plans.ingest import UPLOAD_COLUMNS, repair_records, validate_records, write_outcomes
 from ashpanel.sources.tables import DEATH_RECORDS, INDICATOR_UPLOADS
 from ashpanel.sources.uploads import infer_upload_schema, parse_typed_lines
 
@@ -143,3 +145,24 @@ def test_repaired_records_join_the_clean_table(spark, small_dir):
     clean = whole.where("outcome = 'clean'")
     assert clean.count() == ingest_death_records(spark, small_dir).count() + repaired.count()
     assert whole.where("outcome = 'quarantine' AND reason IS NULL").count() == 0
+
+
+def test_each_row_is_checked_once_for_both_tables(spark, scratch):
+    checks = spark.sparkContext.accumulator(0)
+
+    def check(n):
+        checks.add(1)
+        return "odd" if n is None or n % 3 else None
+
+    # made-up rows: some come twice, some have no id
+    ids = [(n,) for n in [*range(60), 3, 4, None, None]]
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    kept = spark.conf.get(setting)
+    rows = spark.createDataFrame(ids, "id long").withColumn("reason", F.udf(check, "string")("id"))
+    clean = write_outcomes(rows, scratch, ["id"], ["id", "reason"])
+    assert checks.value == len(ids) and spark.conf.get(setting) == kept
+    assert sorted(r.id for r in clean.collect()) == sorted([*range(0, 60, 3), 3])
+    written = spark.read.parquet(clean.inputFiles()[0].rsplit("/outcome=", 1)[0])
+    rejected = written.where("outcome = 'quarantine'")
+    assert rejected.count() == len(ids) - clean.count() and rejected.where("reason = 'odd'").count() == rejected.count()
+    assert write_outcomes(rows.limit(0), scratch, ["id"], ["id", "reason"]).count() == 0
