Revision history: move only figures that were delivered again

Symptom: revision_history shuffled about six times what it read and spilled to disk.
Evidence: it moved every record twice, though most figures have a single version; on 23.7 million records 3017 MB were shuffled and 3942 MB spilled, and on 7.9 million (0.14 GB) the run was stopped for its disk use after writing 841 MB of shuffle.
Fix: a hash of each figure's key is counted first, and only rows whose key occurs again are moved and compared. This is the step that already drops copies by id, now usable on its own; what tasks get of it is a bit table of fixed size.
Effect: at 1 GB of input CPU 1202 -> 524 s, shuffle 10.26 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.27 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 5580 -> 2690 s, shuffle 61.68 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 7.64 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1074 -> 571 MB; with hot keys, at 1 GB of input CPU 1224 -> 510 s, shuffle 10.18 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.27 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 872 -> 235 MB.

@@ -1,10 +1,11 @@
-"""Remove copies of rows without moving the whole table.
+"""Find rows that share a key, and remove copies, without moving the whole table.
 
 Copies share an id, and few ids occur twice.  So only the ids are shuffled at first.
 Those found more than once are marked in a fixed number of bits, by their hash, which all
 tasks get.  Rows without a mark have no copy and stay where they were read; only marked
 rows are moved and compared.  An id that shares its bit with another is compared for
-nothing, which costs time but never changes the result.
+nothing, which costs time but never changes the result.  The same holds for any other key
+that few rows share.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ WORDS = 2**20
 """Marks are kept in at most this many words of 64 bits."""
 
 
-def drop_copies(rows: DataFrame, key: str, compared: Sequence[str] | None = None) -> DataFrame:
-    """``rows.dropDuplicates(compared)`` for rows whose copies have equal values of ``key``.
+def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose value of ``key`` no other row has, and all others.
 
-    ``compared`` holds ``key``; without it whole rows are compared.  ``rows`` is read
-    several times, so it should come from files.
+    A few rows of the first kind may be among the others.  ``rows`` is read several times,
+    so it should come from files.
     """
     place = F.pmod(F.xxhash64(key), F.lit(WORDS * 64))
     # moved before they are counted: most ids are distinct, so counting them first would save nothing.
@@ -33,5 +34,14 @@ def drop_copies(rows: DataFrame, key: str, compared: Sequence[str] | None = None
     marks = repeated.groupBy(F.floor(place / 64).alias("_word")).agg(F.bit_or(bit).alias("_marks"))
     marked = rows.withColumn("_place", place).join(F.broadcast(marks), F.floor(F.col("_place") / 64) == F.col("_word"), "left")
     has_mark = F.coalesce(F.getbit("_marks", (F.col("_place") % 64).cast("int")) == 1, F.lit(False))
-    alone, others = marked.where(~has_mark), marked.where(has_mark)
-    return alone.select(*rows.columns).unionByName(others.select(*rows.columns).dropDuplicates(compared))
+    return marked.where(~has_mark).select(*rows.columns), marked.where(has_mark).select(*rows.columns)
+
+
+def drop_copies(rows: DataFrame, key: str, compared: Sequence[str] | None = None) -> DataFrame:
+    """``rows.dropDuplicates(compared)`` for rows whose copies have equal values of ``key``.
+
+    ``compared`` holds ``key``; without it whole rows are compared.  ``rows`` is read
+    several times, so it should come from files.
+    """
+    alone, others = split_by_repeats(rows, key)
+    return alone.unionByName(others.dropDuplicates(compared))

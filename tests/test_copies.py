@@ -1,12 +1,15 @@
 """Copies are dropped by id; only rows whose id may occur twice are moved."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 from ashpanel.operators import copies
 from ashpanel.plans.ingest import CLEAN_RECORD_COLUMNS, validate_records
+from ashpanel.plans.records import revision_history
 from ashpanel.sources import load
+from ashpanel.sources.tables import DEATH_RECORDS
 from tests.helpers import rows_of
 
 
@@ -34,3 +37,40 @@ def test_validation_moves_ids_and_leaves_single_rows_in_place(spark, small_dir):
 def test_ids_are_counted_in_the_configured_number_of_parts(spark, capsys):
     copies.drop_copies(spark.range(10), "id").explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_rows_that_share_a_key_stay_together(spark, monkeypatch):
+    df = spark.createDataFrame([(n % 90, n) for n in range(100)] + [(None, 1), (None, 2), (200, 3)], "k long, n long")
+    for words in (copies.WORDS, 1):  # with one word, keys share their marks
+        monkeypatch.setattr(copies, "WORDS", words)
+        alone, others = copies.split_by_repeats(df, "k")
+        assert rows_of(alone.unionByName(others)) == rows_of(df)
+        assert not {r.k for r in alone.collect()} & {*range(10), None}
+
+
+def test_revisions_are_found_without_moving_single_figures(spark, scratch, capsys):
+    # made-up deliveries: figures with and without a sex, copies, equal load times, keys and texts that are missing
+    def record(rid, area, sex, value, day):
+        return (rid, area, "Name", "RG1", 2010, "ALL", "All", "All deaths", "Observed number", sex, value, 1, dt.datetime(2020, 1, day), None)
+
+    rows = [record(n, f"DX{n}", "Male", "1", 1) for n in range(100, 150)]
+    rows += [record(1, "A", None, "5", 1), record(2, "A", None, "6", 2), record(3, "A", "Male", "7", 1)]
+    rows += [record(4, "B", "Male", "8", 1)] * 2 + [record(6, "C", "", None, 3), record(5, "C", "", "9", 3), record(5, "C", "", "9", 3)]
+    rows += [record(7, None, None, None, 1), record(8, None, None, None, 2)]
+    rows += [record(n, "D", "Female", str(n), 1 + n % 20) for n in range(1000, 1100)]
+    path = f"{scratch}/death_records.parquet"
+    spark.createDataFrame(rows, DEATH_RECORDS).write.parquet(path)
+    found = revision_history(spark, scratch)
+    columns = ["Area_Code", "Sex", "versions", "first_value", "latest_value", "changed"]
+    assert {tuple(r) for r in found.select(*columns).collect()} == {
+        ("A", None, 2, "5", "6", True),
+        ("C", "", 2, "9", None, True),
+        (None, None, 2, None, None, False),
+        ("D", "Female", 100, "1000", "1099", True),
+    }
+    found.explain()
+    plan = capsys.readouterr().out
+    # whole rows are moved only above the filter that leaves out single figures
+    assert plan.rindex("Exchange hashpartitioning(area_code") < plan.index("getbit(")
+    spark.createDataFrame([], DEATH_RECORDS).write.mode("overwrite").parquet(path)
+    assert revision_history(spark, scratch).count() == 0
